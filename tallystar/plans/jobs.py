@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators import reports
+from tallystar.operators import profile, reconcile, reports
 from tallystar.sources.tables import read_named, read_star
 
 
@@ -58,3 +58,110 @@ def name_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_over_year_growth(read_named(spark, tables_dir, "name_facts"))
+
+
+# Profiles and validations of the feeds ------------------------------------------------
+
+def _feeds(spark: SparkSession, tables_dir: str):
+    return (read_named(spark, tables_dir, "state_name_counts"),
+            read_named(spark, tables_dir, "national_name_counts"))
+
+
+def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.feed_profile(*_feeds(spark, tables_dir))
+
+
+def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.distinct_values(*_feeds(spark, tables_dir))
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.feed_null_counts(*_feeds(spark, tables_dir))
+
+
+def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.yearly_totals(*_feeds(spark, tables_dir))
+
+
+def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.duplicate_rows(*_feeds(spark, tables_dir))
+
+
+def repeated_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.repeated_keys(*_feeds(spark, tables_dir))
+
+
+def state_name_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.state_name_diversity(read_named(spark, tables_dir, "state_name_counts"))
+
+
+def regional_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.regional_concentration(read_named(spark, tables_dir, "state_name_counts"))
+
+
+def suppression_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.suppression_gap_by_year(*_feeds(spark, tables_dir))
+
+
+def name_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.name_lifecycle(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def name_peak_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.name_peak_year(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def unisex_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.unisex_names(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def new_names_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.new_names_per_year(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def name_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.name_moving_average(read_named(spark, tables_dir, "national_name_counts"))
+
+
+# Reconciliation of the two feeds ------------------------------------------------------
+
+def _reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconcile(*_feeds(spark, tables_dir))
+
+
+def coarsen_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.coarsen_grain(read_named(spark, tables_dir, "state_name_counts"))
+
+
+def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.share_of_total(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _reconciled(spark, tables_dir)
+
+
+def filter_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.filter_popular(_reconciled(spark, tables_dir))
+
+
+def filter_rare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.filter_rare(_reconciled(spark, tables_dir))
+
+
+def reconciliation_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.reconciliation_series(_reconciled(spark, tables_dir))
+
+
+def top_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.top_discrepancies(_reconciled(spark, tables_dir))
+
+
+def top_discrepancies_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.top_discrepancies(reconcile.filter_popular(_reconciled(spark, tables_dir)))
+
+
+def drill_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, national = _feeds(spark, tables_dir)
+    keys = reconcile.top_discrepancies(reconcile.reconcile(state, national))
+    return reconcile.drill_back(state, national, keys)
