@@ -10,9 +10,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallystar.operators import profile, reconcile, reports
-from tallystar.sources.tables import read_named, read_star
+from tallystar.operators import dimensions, facts, profile, reconcile, reports
+from tallystar.operators.keys import assign_ids, max_id
+from tallystar.plans import loads
+from tallystar.plans.warehouse import Warehouse, warehouse_over
+from tallystar.session import scratch_path
+from tallystar.sources.tables import read_feeds, read_named, read_star, state_seed
 
 
 # Dashboard ---------------------------------------------------------------------------
@@ -165,3 +170,109 @@ def drill_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, national = _feeds(spark, tables_dir)
     keys = reconcile.top_discrepancies(reconcile.reconcile(state, national))
     return reconcile.drill_back(state, national, keys)
+
+
+# Staging and loads -------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
+    """A fresh warehouse in shared storage whose star starts from the given tables."""
+    return loads.prepare(warehouse_over(spark, scratch_path(spark, label), tables_dir))
+
+
+def stage_state_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "stage_state_feed")
+    return loads.stage(wh, "StateNames", read_named(spark, tables_dir, "state_name_counts"))
+
+
+def stage_national_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "stage_national_feed")
+    return loads.stage(wh, "NationalNames",
+                       read_named(spark, tables_dir, "national_name_counts"))
+
+
+def stage_origin_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "stage_origin_list")
+    return loads.stage(wh, "data", read_named(spark, tables_dir, "origin_names"))
+
+
+def load_name_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "load_name_dimension")
+    loads.register_names(wh, read_named(spark, tables_dir, "state_name_counts"))
+    return wh.read("name_dim")
+
+
+def load_state_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "load_state_facts")
+    state = read_named(spark, tables_dir, "state_name_counts")
+    loads.register_names(wh, state)
+    return loads.load_state_facts(wh, state, guard="period")
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "resume_interrupted_load")
+    state = read_named(spark, tables_dir, "state_name_counts")
+    loads.register_names(wh, state)
+    return loads.load_state_facts(wh, state, guard="grain")
+
+
+def state_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.state_rejects(read_named(spark, tables_dir, "state_name_counts"),
+                               read_star(spark, tables_dir))
+
+
+def _backfill(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, f"backfill_{mode}")
+    state = read_named(spark, tables_dir, "state_name_counts")
+    loads.register_names(wh, state)
+    loads.load_state_facts(wh, state, guard="period")
+    national = read_named(spark, tables_dir, "national_name_counts")
+    return loads.backfill_national_facts(wh, national, mode=mode)
+
+
+def backfill_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, "uncovered")
+
+
+def backfill_national_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _backfill(spark, tables_dir, "residual")
+
+
+def register_national_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "register_national_names")
+    loads.register_names(wh, read_named(spark, tables_dir, "state_name_counts"))
+    return loads.register_names(wh, read_named(spark, tables_dir, "national_name_counts"))
+
+
+def tag_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "tag_origin")
+    return loads.tag_origin(wh, read_named(spark, tables_dir, "origin_names"))
+
+
+def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "upsert_dimension")
+    return loads.upsert_dimension(wh, "state_dim", state_seed(spark))
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = read_named(spark, tables_dir, "name_dim")
+    new = dimensions.new_members(read_named(spark, tables_dir, "national_name_counts"), dim)
+    return assign_ids(new, max_id(dim), [F.col("Name").asc()]).select("Name", "Id")
+
+
+def national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.national_totals(read_named(spark, tables_dir, "national_name_counts"),
+                                 read_named(spark, tables_dir, "name_dim"))
+
+
+def loaded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.loaded_totals(read_named(spark, tables_dir, "name_facts"))
+
+
+def feed_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return facts.feed_version_diff(read_named(spark, tables_dir, "state_name_counts"),
+                                   read_star(spark, tables_dir))
+
+
+def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, tables_dir, "load_warehouse")
+    return loads.load_warehouse(wh, read_feeds(spark, tables_dir))
