@@ -17,7 +17,10 @@ from tallystar.operators.keys import assign_ids, max_id
 from tallystar.plans import loads
 from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
-from tallystar.sources.tables import read_feeds, read_named, read_star, state_seed
+from tallystar.sources import landing
+from tallystar.sources.tables import (
+    NATIONAL_FEED, read_feeds, read_named, read_star, state_seed,
+)
 
 
 # Dashboard ---------------------------------------------------------------------------
@@ -276,3 +279,58 @@ def feed_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, tables_dir, "load_warehouse")
     return loads.load_warehouse(wh, read_feeds(spark, tables_dir))
+
+
+# Landing zone -------------------------------------------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str):
+    return (read_named(spark, tables_dir, "landed_files"),
+            read_named(spark, tables_dir, "manifest_lines"))
+
+
+def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to shared storage and read it back, cutting its lineage."""
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.file_checksums(read_named(spark, tables_dir, "landed_files"))
+
+
+def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.manifest_changes(*_landing(spark, tables_dir))
+
+
+def land_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack every delivery's expected files into the landing unzip folder."""
+    root = scratch_path(spark, "land_archives")
+    unpacked = landing.unpack(read_named(spark, tables_dir, "landed_files"),
+                              out_dir=f"{root}/landing/unzip")
+    return _materialize(spark, unpacked, f"{root}/unpacked")
+
+
+def refresh_landing_zone(spark: SparkSession, tables_dir: str, strict: bool = False
+                         ) -> DataFrame:
+    """Unpack, check every expected file against its folder's manifest, report failures."""
+    root = scratch_path(spark, "refresh_landing_zone")
+    landed, lines = _landing(spark, tables_dir)
+    refreshed = _materialize(
+        spark, landing.refresh(landed, lines, out_dir=f"{root}/landing/unzip"),
+        f"{root}/status")
+    landing.failures(refreshed, lines).write.parquet(f"{root}/not_current")
+    if strict:
+        landing.check_strict(refreshed)
+    return refreshed
+
+
+def integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed, lines = _landing(spark, tables_dir)
+    return landing.failures(landing.refresh(landed, lines), lines)
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every landed national feed file."""
+    landed = read_named(spark, tables_dir, "landed_files")
+    files = landed.where(F.col("path").endswith("/NationalNames.csv"))
+    return landing.parse_landed_csv(files, NATIONAL_FEED)
