@@ -12,14 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators import dimensions, facts, profile, reconcile, reports
+from tallystar.operators import (
+    approx, constraints, dimensions, facts, profile, reconcile, reports,
+)
 from tallystar.operators.keys import assign_ids, max_id
 from tallystar.plans import loads
 from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
-from tallystar.sources import landing
+from tallystar.sources import exports, landing
 from tallystar.sources.tables import (
-    NATIONAL_FEED, read_feeds, read_named, read_star, state_seed,
+    NATIONAL_FEED, STATE_FEED, read_feeds, read_named, read_star, state_seed,
 )
 
 
@@ -334,3 +336,30 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = read_named(spark, tables_dir, "landed_files")
     files = landed.where(F.col("path").endswith("/NationalNames.csv"))
     return landing.parse_landed_csv(files, NATIONAL_FEED)
+
+
+# Checks and exports -----------------------------------------------------------------
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.violations(read_star(spark, tables_dir))
+
+
+def delimited_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the state feed as bulk-loader text and return it read back."""
+    path = f"{scratch_path(spark, 'delimited_export')}/raw_StateNames"
+    exports.write_delimited(read_named(spark, tables_dir, "state_name_counts"), path)
+    return exports.read_delimited(spark, path, STATE_FEED)
+
+
+# Approximate tiles ------------------------------------------------------------------
+
+def approx_distinct_names_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_names(read_named(spark, tables_dir, "state_name_counts"))
+
+
+def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_count_quantiles(read_named(spark, tables_dir, "national_name_counts"))
+
+
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_hitters(read_named(spark, tables_dir, "national_name_counts"))

@@ -312,3 +312,39 @@ SELECT * FROM (
   FROM state_name_counts)
 WHERE reason IS NOT NULL
 """
+
+
+def _seed_values() -> str:
+    from tallystar.sources.tables import STATE_SEED
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+    return ", ".join(f"({i}, {quoted(s)}, {quoted(long)})" for i, s, long in STATE_SEED)
+
+
+UPSERT_DIMENSION_SQL = f"""
+WITH seed(Id, State, StateLong) AS (VALUES {_seed_values()})
+SELECT Id, State, StateLong FROM state_dim WHERE Id NOT IN (SELECT Id FROM seed)
+UNION ALL
+SELECT CAST(Id AS SMALLINT), State, StateLong FROM seed
+"""
+
+LOAD_WAREHOUSE_SQL = f"""
+WITH d AS {_DIM_AFTER_STATE},
+tagged AS (
+  SELECT Id, CASE WHEN Name IN (SELECT Name FROM origin_names WHERE Name IS NOT NULL)
+                  THEN 'Jewish' ELSE Origin END AS Origin
+  FROM d),
+f AS (
+  SELECT Count FROM name_facts
+  UNION ALL SELECT Count FROM ({LOAD_STATE_FACTS_SQL})
+  UNION ALL SELECT Count FROM ({BACKFILL_NATIONAL_FACTS_SQL}))
+SELECT 'gender_dim' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS count_sum,
+       CAST(NULL AS BIGINT) AS tagged FROM gender_dim
+UNION ALL
+SELECT 'state_dim', count(*), NULL, NULL FROM state_dim
+UNION ALL
+SELECT 'name_dim', count(*), NULL, count(*) FILTER (WHERE Origin = 'Jewish') FROM tagged
+UNION ALL
+SELECT 'name_facts', count(*), CAST(sum(Count) AS BIGINT), NULL FROM f
+"""
