@@ -21,8 +21,9 @@ from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
 from tallystar.sources import exports, landing
 from tallystar.sources.tables import (
-    NATIONAL_FEED, STATE_FEED, read_feeds, read_named, read_star, state_seed,
+    NATIONAL_FEED, STATE_FEED, read_feeds, read_named, read_star, state_seed, table_path,
 )
+from tallystar.streaming import jobs as streams
 
 
 # Dashboard ---------------------------------------------------------------------------
@@ -363,3 +364,35 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitters(read_named(spark, tables_dir, "national_name_counts"))
+
+
+# Streams ------------------------------------------------------------------------------
+
+def stream_yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running births per state and year with the state feed read as a stream."""
+    root = scratch_path(spark, "stream_yearly_totals")
+    query = streams.start_yearly_totals(spark, table_path(tables_dir, "state_name_counts"),
+                                        f"{root}/sink", f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.latest_totals(spark, f"{root}/sink")
+
+
+def stream_state_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State facts loaded continuously from the streamed feed (grain guard)."""
+    root = scratch_path(spark, "stream_state_feed_load")
+    wh = warehouse_over(spark, f"{root}/warehouse", tables_dir)
+    query = streams.start_state_feed_load(spark, table_path(tables_dir, "state_name_counts"),
+                                          wh, f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.streamed_facts(wh)
+
+
+def stream_landing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing zone status with landed files and manifest lines read as streams."""
+    root = scratch_path(spark, "stream_landing_refresh")
+    for query in streams.start_landing_refresh(
+            spark, table_path(tables_dir, "landed_files"),
+            table_path(tables_dir, "manifest_lines"), f"{root}/sink", f"{root}/checkpoint",
+            out_dir=f"{root}/landing/unzip"):
+        query.awaitTermination()
+    return streams.landing_status(spark, f"{root}/sink")

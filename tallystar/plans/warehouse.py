@@ -55,7 +55,10 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def parts(self, table: str) -> list[tuple[int, str, str, bool]]:
-        """(sequence, kind, path, committed) of every part of ``table``, oldest first."""
+        """(sequence, kind, path, committed) of every part of ``table``, oldest first.
+
+        Part folders are named ``part=<sequence>-<kind>-<tag>``.
+        """
         folder = self._table_dir(table)
         if not self._exists(folder):
             return []
@@ -112,6 +115,13 @@ class Warehouse:
             out = out.unionByName(frame)
         return out
 
+    def read_appends(self, table: str) -> DataFrame:
+        """Rows appended to ``table`` since its base or latest snapshot."""
+        _, appends = self.current_paths(table)
+        if not appends:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self._read_paths(table, appends)
+
     def read_part(self, table: str, path: str) -> DataFrame:
         return self._read_paths(table, [path])
 
@@ -121,12 +131,20 @@ class Warehouse:
 
     # Writing ------------------------------------------------------------------------------
 
-    def _next_part(self, table: str, kind: str) -> str:
+    def _next_part(self, table: str, kind: str, tag: str | None = None) -> str:
         seq = max((p[0] for p in self.parts(table)), default=0) + 1
-        return f"{self._table_dir(table)}/{PART_PREFIX}{seq:06d}-{kind}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, table: str, df: DataFrame, kind: str) -> str:
-        path = self._next_part(table, kind)
+        tag = tag or uuid.uuid4().hex[:8]
+        return f"{self._table_dir(table)}/{PART_PREFIX}{seq:06d}-{kind}-{tag}"
+
+    def committed_tag(self, table: str, tag: str) -> str | None:
+        """Path of the committed part written with ``tag``, if there is one."""
+        for _, _, path, committed in self.parts(table):
+            if committed and path.endswith(f"-{tag}"):
+                return path
+        return None
+
+    def _write(self, table: str, df: DataFrame, kind: str, tag: str | None = None) -> str:
+        path = self._next_part(table, kind, tag)
         schema = self.schemas.get(table)
         data = conform(df, schema) if schema is not None else df
         writer = data.write.mode("errorifexists")
@@ -137,9 +155,17 @@ class Warehouse:
         self._created.add(table)
         return path
 
-    def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Append ``df`` as a new part and return that part, read back."""
-        return self.read_part(table, self._write(table, df, "append"))
+    def append(self, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Append ``df`` as a new part and return that part, read back.
+
+        With a ``tag`` (such as a stream's batch id) the append happens once: when a
+        committed part with that tag exists, it is returned instead of writing again.
+        """
+        if tag is not None:
+            done = self.committed_tag(table, tag)
+            if done is not None:
+                return self.read_part(table, done)
+        return self.read_part(table, self._write(table, df, "append", tag))
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a snapshot that supersedes earlier content; return it read back."""
