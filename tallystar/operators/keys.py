@@ -1,12 +1,14 @@
 """Lasting surrogate keys: number new rows after the highest existing id, in key order.
 
 A global ``row_number`` would pull every row into one partition, and
-``monotonically_increasing_id`` alone leaves gaps that depend on partitioning. Instead the
-rows are range-sorted across partitions and checkpointed to the shared checkpoint folder,
-so partition boundaries and row order are fixed. Then each partition's row count (one
-small row per partition) gives its offset, and every row's id is
-``start + partition offset + position in partition``. The result depends only on the
-rows and the order, never on how the input was partitioned.
+``monotonically_increasing_id`` alone leaves gaps that depend on partitioning. Instead
+the rows are range-sorted across partitions and, in the same job, each row records its
+sorted position (``monotonically_increasing_id`` right after the sort: partition index
+in the high bits, place within the partition in the low bits). That job writes the rows
+once to a table in the shared checkpoint folder, which fixes the positions for good.
+Each partition's row count (one small row per partition) then gives its offset, and
+every row's id is ``start + partition offset + place in partition``. The result depends
+only on the rows and the order, never on how the input was partitioned or on a retry.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+from tallystar.session import scratch_path
+
+_ROW_BITS = 33  # monotonically_increasing_id keeps the place in partition in 33 bits
 
 
 def assign_ids(rows: DataFrame, start: int | Column, order: list[str | Column],
@@ -23,20 +27,23 @@ def assign_ids(rows: DataFrame, start: int | Column, order: list[str | Column],
 
     ``order`` must be a total order on distinct rows (ties only between identical rows).
     """
-    ordered = rows.orderBy(*order).checkpoint(eager=True)
-    positioned = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "sorted-keys")
+    (rows.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    positioned = spark.read.parquet(path)
+    part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: the running sum is over a handful of rows.
+    # One row per sorted partition: the running sum is over a handful of rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                             .alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    position = F.col("_mid") - F.shiftleft(part, _ROW_BITS)
+    place = F.col("_pos") - F.shiftleft(part, _ROW_BITS)
     return (positioned
             .join(F.broadcast(offsets), part == F.col("_part"))
-            .withColumn(id_col, (start_col + F.col("_offset") + position + 1).cast("bigint"))
-            .drop("_mid", "_part", "_offset"))
+            .withColumn(id_col, (start_col + F.col("_offset") + place + 1).cast("bigint"))
+            .drop("_pos", "_part", "_offset"))
 
 
 def max_id(df: DataFrame, column: str = "Id") -> int:
