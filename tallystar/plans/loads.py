@@ -68,6 +68,17 @@ def star_of(warehouse: Warehouse) -> Star:
 
 # Seeding ---------------------------------------------------------------------------------
 
+def create_star(warehouse: Warehouse) -> Warehouse:
+    """Start an empty star: seeded gender and state dimensions, no names, no facts."""
+    spark = warehouse.spark
+    prepare(warehouse)
+    warehouse.replace("gender_dim", gender_seed(spark))
+    warehouse.replace("state_dim", state_seed(spark))
+    for table in ("name_dim", "name_facts"):
+        warehouse.replace(table, spark.createDataFrame([], warehouse.schemas[table]))
+    return warehouse
+
+
 def seed_star(warehouse: Warehouse) -> None:
     """Upsert the gender and state seeds; the name dimension and facts start empty."""
     spark = warehouse.spark

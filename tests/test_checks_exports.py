@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows, data_dir, duck
 from tallystar.operators import approx, constraints
 from tallystar.plans import jobs, loads
 from tallystar.sources import exports

@@ -16,7 +16,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows, data_dir, duck
 from tallystar.plans import jobs
 from tallystar.sources import landing
 from tallystar.sources.tables import LANDED_FILES, MANIFEST_LINES, NATIONAL_FEED

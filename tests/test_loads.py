@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows, data_dir, duck
 from tallystar.operators import facts
 from tallystar.plans import jobs, loads
 from tallystar.plans.warehouse import warehouse_over

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from compare import assert_same_rows, data_dir, duck
 from tallystar.plans import jobs
 from tallystar.plans.warehouse import warehouse_over
 from tallystar.session import scratch_path
