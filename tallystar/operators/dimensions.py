@@ -48,3 +48,22 @@ def tag(dim: DataFrame, listed: DataFrame, key: str = "Name", column: str = "Ori
             .withColumn(column, F.when(F.col("_listed"), F.lit(label))
                         .otherwise(F.col(column)))
             .select(*dim.columns))
+
+
+def list_coverage(dim: DataFrame, listed: DataFrame, key: str = "Name") -> DataFrame:
+    """Each distinct non-null listed name, how often it is listed, and whether the
+    dimension holds it exactly; shows which list entries can never tag anything."""
+    counts = (listed.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("listed")))
+    members = (dim.where(F.col(key).isNotNull()).select(key).distinct()
+               .withColumn("in_dimension", F.lit(True)))
+    return (counts.join(members, key, "left")
+            .select(key, "listed", F.coalesce(F.col("in_dimension"), F.lit(False))
+                    .alias("in_dimension")))
+
+
+ORIGIN_LIST_COVERAGE_SQL = """
+SELECT o.Name, count(*) AS listed,
+       o.Name IN (SELECT Name FROM name_dim WHERE Name IS NOT NULL) AS in_dimension
+FROM origin_names o WHERE o.Name IS NOT NULL GROUP BY o.Name
+"""

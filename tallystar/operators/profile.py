@@ -131,10 +131,14 @@ def repeated_keys(state: DataFrame, national: DataFrame) -> DataFrame:
         complete = df
         for c in grain:
             complete = complete.where(F.col(c).isNotNull())
-        return (complete.groupBy(*grain)
-                .agg(F.count(F.lit(1)).alias("rows"),
-                     F.count_distinct("Id").alias("distinct_ids"),
-                     F.min("Count").alias("min_count"), F.max("Count").alias("max_count"))
+        # Two plain aggregations instead of a distinct aggregate: per (key, Id) first,
+        # then per key, where counting non-null Ids counts distinct Ids.
+        per_id = (complete.groupBy(*grain, "Id")
+                  .agg(F.count(F.lit(1)).alias("_rows"), F.min("Count").alias("_min"),
+                       F.max("Count").alias("_max")))
+        return (per_id.groupBy(*grain)
+                .agg(F.sum("_rows").alias("rows"), F.count("Id").alias("distinct_ids"),
+                     F.min("_min").alias("min_count"), F.max("_max").alias("max_count"))
                 .where(F.col("rows") >= 2))
     grain = ["Name", "Year", "Gender"]
     state_keys = repeats(state, grain + ["State"]).withColumn("feed", F.lit("state"))
@@ -372,3 +376,35 @@ SELECT Name, Gender, Year, births,
                          RANGE BETWEEN 4 PRECEDING AND CURRENT ROW) / 5.0 AS avg5
 FROM b
 """
+
+
+def gender_share_by_year(state: DataFrame, national: DataFrame) -> DataFrame:
+    """Per feed and year: births coded 'F' and 'M' and the female share of the two, to see
+    whether suppressing small counts biases one gender."""
+    def shares(df: DataFrame) -> DataFrame:
+        return (df.where(F.col("Year").isNotNull()).groupBy("Year")
+                .agg(sum_or_zero(F.when(F.col("Gender") == "F", F.col("Count")))
+                     .alias("f_births"),
+                     sum_or_zero(F.when(F.col("Gender") == "M", F.col("Count")))
+                     .alias("m_births"))
+                .withColumn("female_share",
+                            ratio("f_births", F.col("f_births") + F.col("m_births"))))
+    return _tagged(state, national, shares).select(
+        "feed", "Year", "f_births", "m_births", "female_share")
+
+
+GENDER_SHARE_BY_YEAR_SQL = """
+WITH t AS (
+  SELECT 'state' AS feed, Year,
+         CAST(coalesce(sum(Count) FILTER (WHERE Gender = 'F'), 0) AS BIGINT) AS f_births,
+         CAST(coalesce(sum(Count) FILTER (WHERE Gender = 'M'), 0) AS BIGINT) AS m_births
+  FROM state_name_counts WHERE Year IS NOT NULL GROUP BY Year
+  UNION ALL
+  SELECT 'national', Year,
+         CAST(coalesce(sum(Count) FILTER (WHERE Gender = 'F'), 0) AS BIGINT),
+         CAST(coalesce(sum(Count) FILTER (WHERE Gender = 'M'), 0) AS BIGINT)
+  FROM national_name_counts WHERE Year IS NOT NULL GROUP BY Year)
+SELECT feed, Year, f_births, m_births,
+       CAST(f_births AS DOUBLE) / NULLIF(f_births + m_births, 0) AS female_share
+FROM t
+"""

@@ -57,10 +57,9 @@ def slice_star(view: DataFrame, states: Iterable[str] | None = None,
                genders: Iterable[str] | None = None, date_from: date | None = None,
                date_to: date | None = None, origins: Iterable[str] | None = None,
                names: Iterable[str] | None = None) -> DataFrame:
-    """Filter the star view as a dashboard slicer does; ``None`` means any value.
+    """Filter a star view as a dashboard slicer does; ``None`` means any value.
 
-    A null in a filtered column fails the filter. The date bounds are inclusive and reach
-    the fact scan as pushed Parquet filters.
+    A null in a filtered column fails the filter; the date bounds are inclusive.
     """
     cond = F.lit(True)
     for column, values in (("State", states), ("Gender", genders), ("Origin", origins),
@@ -74,6 +73,41 @@ def slice_star(view: DataFrame, states: Iterable[str] | None = None,
     return view.where(cond)
 
 
+def slice_star_of(star: Star, states: Iterable[str] | None = None,
+                  genders: Iterable[str] | None = None, date_from: date | None = None,
+                  date_to: date | None = None, origins: Iterable[str] | None = None,
+                  names: Iterable[str] | None = None) -> DataFrame:
+    """The same slice, built so that the facts shrink before the name join.
+
+    Date bounds reach the fact scan as Parquet filters; the state and gender choices
+    filter the broadcast seed dimensions, which inner-join the facts first; only the
+    surviving facts meet the name dimension.
+    """
+    facts = star.name_facts
+    if date_from is not None:
+        facts = facts.where(F.col("Date") >= F.lit(date_from))
+    if date_to is not None:
+        facts = facts.where(F.col("Date") <= F.lit(date_to))
+    genders_dim, states_dim = _genders(star), _states(star)
+    gender_how = state_how = "left"
+    if genders is not None:
+        genders_dim, gender_how = genders_dim.where(F.col("Gender").isin(list(genders))), "inner"
+    if states is not None:
+        states_dim, state_how = states_dim.where(F.col("State").isin(list(states))), "inner"
+    name_dim = _names(star)
+    name_how = "left"
+    if origins is not None or names is not None:
+        name_how = "inner"
+        if origins is not None:
+            name_dim = name_dim.where(F.col("Origin").isin(list(origins)))
+        if names is not None:
+            name_dim = name_dim.where(F.col("Name").isin(list(names)))
+    return (facts.join(genders_dim, "GenderId", gender_how)
+            .join(states_dim, "StateId", state_how)
+            .join(name_dim, "NameId", name_how)
+            .select(*STAR_VIEW_COLUMNS))
+
+
 SLICE_STAR_SQL = f"""
 SELECT * FROM ({STAR_VIEW_SQL}) v
 WHERE State IN ('CA', 'NY', 'anonymized') AND Gender = 'F'
@@ -129,10 +163,11 @@ def origin_births_by_year(star: Star) -> DataFrame:
                 .groupBy("NameId", date_year("Date").alias("Year"))
                 .agg(F.sum("Count").alias("births")))
     names = star.name_dim.select(F.col("Id").alias("NameId"), "Origin")
+    # per_name has one row per (NameId, Year) and dimension ids are unique, so counting
+    # rows counts distinct names without a distinct aggregation.
     return (per_name.join(names, "NameId")
             .groupBy("Year", "Origin")
-            .agg(F.sum("births").alias("births"),
-                 F.count_distinct("NameId").alias("names")))
+            .agg(F.sum("births").alias("births"), F.count(F.lit(1)).alias("names")))
 
 
 ORIGIN_BIRTHS_BY_YEAR_SQL = """
@@ -174,14 +209,20 @@ def _top_k(births: DataFrame, group: list[str], k: int) -> DataFrame:
 
 
 def trending_names(star: Star, k: int = 10) -> DataFrame:
-    """Top ``k`` names per year and gender with the change from the previous year."""
-    births = name_births(star)
-    top = _top_k(births, ["Year", "Gender"], k)
-    previous = births.select((F.col("Year") + 1).alias("Year"), "Gender", "Name",
-                             F.col("births").alias("previous"))
-    return (top.join(previous, ["Year", "Gender", "Name"], "left")
-            .select("Year", "Gender", F.col("rank").cast("int").alias("rank"), "Name",
-                    "births", (F.col("births") - F.col("previous")).alias("change")))
+    """Top ``k`` names per year and gender with the change from the previous year.
+
+    The previous year's births come from ``lag`` over each name's yearly series (a
+    partition holds one row per year of one name), so the totals are computed once.
+    """
+    series = Window.partitionBy("Name", "Gender").orderBy("Year")
+    with_change = name_births(star).withColumns({
+        "_prev_year": F.lag("Year").over(series),
+        "_prev_births": F.lag("births").over(series),
+    }).withColumn("change", F.when(F.col("_prev_year") == F.col("Year") - 1,
+                                   F.col("births") - F.col("_prev_births")))
+    top = _top_k(with_change, ["Year", "Gender"], k)
+    return top.select("Year", "Gender", F.col("rank").cast("int").alias("rank"), "Name",
+                      "births", "change")
 
 
 _NAME_BIRTHS_SQL = """
@@ -276,3 +317,29 @@ SELECT y.Year, y.births, p.births AS prev_births,
        CAST(y.births AS DOUBLE) / NULLIF(p.births, 0) - 1 AS growth
 FROM y LEFT JOIN y p ON p.Year = y.Year - 1
 """
+
+
+def anonymized_share_by_year(star: Star) -> DataFrame:
+    """Per year: births held by state facts, by anonymized (backfilled) facts, and the
+    anonymized share, to show how much of each year the state detail leaves unexplained."""
+    anonymized = F.col("StateId") == F.lit(0)
+    return (star.name_facts.where(F.col("Date").isNotNull())
+            .groupBy(date_year("Date").alias("Year"))
+            .agg(sum_or_zero(F.when(~anonymized, F.col("Count"))).alias("state_births"),
+                 sum_or_zero(F.when(anonymized, F.col("Count"))).alias("anonymized_births"))
+            .withColumn("anonymized_share",
+                        ratio("anonymized_births",
+                              F.col("state_births") + F.col("anonymized_births"))))
+
+
+ANONYMIZED_SHARE_BY_YEAR_SQL = """
+WITH y AS (
+  SELECT CAST(year(Date) AS INTEGER) AS Year,
+         CAST(coalesce(sum(Count) FILTER (WHERE StateId <> 0), 0) AS BIGINT) AS state_births,
+         CAST(coalesce(sum(Count) FILTER (WHERE StateId = 0), 0) AS BIGINT) AS anonymized_births
+  FROM name_facts WHERE Date IS NOT NULL GROUP BY 1)
+SELECT Year, state_births, anonymized_births,
+       CAST(anonymized_births AS DOUBLE) / NULLIF(state_births + anonymized_births, 0)
+         AS anonymized_share
+FROM y
+"""

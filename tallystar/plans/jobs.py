@@ -34,9 +34,9 @@ def star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slice_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The slicer the dashboard opens with: girls in CA, NY and anonymized, 1950s."""
-    view = reports.star_view(read_star(spark, tables_dir))
-    return reports.slice_star(view, states=["CA", "NY", "anonymized"], genders=["F"],
-                              date_from=date(1950, 1, 1), date_to=date(1959, 12, 31))
+    return reports.slice_star_of(read_star(spark, tables_dir),
+                                 states=["CA", "NY", "anonymized"], genders=["F"],
+                                 date_from=date(1950, 1, 1), date_to=date(1959, 12, 31))
 
 
 def births_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +71,19 @@ def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_over_year_growth(read_named(spark, tables_dir, "name_facts"))
 
 
+def anonymized_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.anonymized_share_by_year(read_star(spark, tables_dir))
+
+
+def gender_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.gender_share_by_year(*_feeds(spark, tables_dir))
+
+
+def origin_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.list_coverage(read_named(spark, tables_dir, "name_dim"),
+                                    read_named(spark, tables_dir, "origin_names"))
+
+
 # Profiles and validations of the feeds ------------------------------------------------
 
 def _feeds(spark: SparkSession, tables_dir: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duck
-from tallystar.operators import facts
+from tallystar.operators import dimensions, facts
 from tallystar.plans import jobs, loads
 from tallystar.plans.warehouse import warehouse_over
 from tallystar.session import scratch_path
@@ -27,6 +27,7 @@ CASES = [
     (jobs.national_totals, facts.NATIONAL_TOTALS_SQL),
     (jobs.loaded_totals, facts.LOADED_TOTALS_SQL),
     (jobs.feed_version_diff, facts.FEED_VERSION_DIFF_SQL),
+    (jobs.origin_list_coverage, dimensions.ORIGIN_LIST_COVERAGE_SQL),
 ]
 
 

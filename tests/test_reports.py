@@ -19,6 +19,7 @@ CASES = [
     (jobs.top_names_by_state_year, reports.TOP_NAMES_BY_STATE_YEAR_SQL),
     (jobs.name_rank_history, reports.NAME_RANK_HISTORY_SQL),
     (jobs.year_over_year_growth, reports.YEAR_OVER_YEAR_GROWTH_SQL),
+    (jobs.anonymized_share_by_year, reports.ANONYMIZED_SHARE_BY_YEAR_SQL),
 ]
 
 
@@ -35,3 +36,12 @@ def test_slice_keeps_only_requested_members(spark):
     assert {r.State for r in rows} <= {"CA", "NY", "anonymized"}
     assert {r.Gender for r in rows} == {"F"}
     assert all(1950 <= r.Date.year <= 1959 for r in rows)
+
+
+def test_slicer_forms_agree(spark):
+    from tallystar.sources.tables import read_star
+    star = read_star(spark, data_dir("odd"))
+    args = dict(states=["CA", "TX"], genders=["M"], origins=["Jewish"])
+    a = reports.slice_star(reports.star_view(star), **args)
+    b = reports.slice_star_of(star, **args)
+    assert sorted(a.collect()) == sorted(b.collect())
