@@ -7,10 +7,13 @@ lists both grow with the data, so they meet in a shuffle join on the name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.keys import assign_ids
+from tallystar.operators.keys import assign_ids, write_with_ids
 from tallystar.sources.tables import NAME_DIM, ORIGIN_DEFAULT, ORIGIN_LABEL
 
 
@@ -23,12 +26,25 @@ def new_members(candidates: DataFrame, dim: DataFrame, key: str = "Name") -> Dat
 def with_new_ids(members: DataFrame, start: int, key: str = "Name",
                  defaults: dict[str, str] | None = None) -> DataFrame:
     """Number new members start + 1, ... in code-point order of ``key``; add defaults."""
-    keyed = assign_ids(members, start, [F.col(key).asc()])
+    return _with_defaults(assign_ids(members, start, [F.col(key).asc()]), defaults)
+
+
+R = TypeVar("R")
+
+
+def _with_defaults(keyed: DataFrame, defaults: dict[str, str] | None) -> DataFrame:
     for column, value in (defaults or {"Origin": ORIGIN_DEFAULT}).items():
         keyed = keyed.withColumn(column, F.lit(value))
     return keyed.select([f.name for f in NAME_DIM.fields])
 
 
+def write_new_members(members: DataFrame, start: int, write: Callable[[DataFrame], R],
+                      key: str = "Name", defaults: dict[str, str] | None = None) -> R:
+    """Number new members as :func:`with_new_ids` does and hand them to ``write``."""
+    return write_with_ids(members, start, [F.col(key).asc()],
+                          lambda keyed: write(_with_defaults(keyed, defaults)))
+
+
 def upsert(dim: DataFrame, rows: DataFrame, key: str = "Id") -> DataFrame:
     """Insert ``rows``; where ``key`` already exists their attributes replace the old ones."""
     kept = dim.join(rows.select(key), key, "left_anti")

@@ -13,11 +13,16 @@ only on the rows and the order, never on how the input was partitioned or on a r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.session import scratch_path
 
+R = TypeVar("R")
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the place in partition in 33 bits
 
 
@@ -26,9 +31,30 @@ def assign_ids(rows: DataFrame, start: int | Column, order: list[str | Column],
     """Adds ``id_col`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order on distinct rows (ties only between identical rows).
+    The result reads a sorted copy kept under the checkpoint folder; use
+    :func:`write_with_ids` to write the keyed rows and drop that copy afterwards.
     """
+    return _assign(rows, start, order, id_col, scratch_path(rows.sparkSession, "sorted-keys"))
+
+
+def write_with_ids(rows: DataFrame, start: int | Column, order: list[str | Column],
+                   write: Callable[[DataFrame], R], id_col: str = "Id") -> R:
+    """Assign ids as :func:`assign_ids` does, hand the keyed rows to ``write`` (which must
+    run its action), then delete the sorted copy this call made."""
     spark = rows.sparkSession
     path = scratch_path(spark, "sorted-keys")
+    try:
+        return write(_assign(rows, start, order, id_col, path))
+    finally:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
+
+
+def _assign(rows: DataFrame, start: int | Column, order: list[str | Column], id_col: str,
+            path: str) -> DataFrame:
+    spark = rows.sparkSession
     (rows.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
      .write.mode("errorifexists").parquet(path))
     positioned = spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.operators import dimensions, facts
-from tallystar.operators.keys import assign_ids, max_id
+from tallystar.operators.keys import max_id, write_with_ids
 from tallystar.plans.warehouse import Warehouse
 from tallystar.sources.tables import (
     NAME_FACTS, NATIONAL_FEED, ORIGIN_LIST, STATE_FEED, Feeds, Star, gender_seed, state_seed,
@@ -120,16 +120,17 @@ def register_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Append the loadable rows' unseen names to the name dimension; return the new rows."""
     dim = warehouse.read("name_dim")
     new = dimensions.new_members(facts.loadable(rows), dim)
-    keyed = dimensions.with_new_ids(new, max_id(dim))
-    return warehouse.append("name_dim", keyed)
+    return dimensions.write_new_members(new, max_id(dim),
+                                        lambda keyed: warehouse.append("name_dim", keyed))
 
 
 # Facts -----------------------------------------------------------------------------------
 
 def _append_facts(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
     start = max_id(warehouse.read("name_facts"))
-    keyed = assign_ids(candidates, start, facts.FACT_ID_ORDER)
-    return warehouse.append("name_facts", keyed.select([f.name for f in NAME_FACTS.fields]))
+    columns = [f.name for f in NAME_FACTS.fields]
+    return write_with_ids(candidates, start, facts.FACT_ID_ORDER,
+                          lambda keyed: warehouse.append("name_facts", keyed.select(columns)))
 
 
 def load_state_facts(warehouse: Warehouse, state_rows: DataFrame,
