@@ -9,6 +9,9 @@ exact totals are well within the allowed error.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ DISTINCT_LG_K = 16
 # Quantile summaries keep rank error within rows / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100_000
 # Share of a year's births that makes a name a heavy hitter.
-HEAVY_SHARE = 0.005
+HEAVY_SHARE = Decimal("0.005")
 
 
 def approx_distinct_names(state: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -40,14 +43,20 @@ def approx_count_quantiles(national: DataFrame, accuracy: int = QUANTILE_ACCURAC
                     F.get("_q", 1).cast("bigint").alias("p90")))
 
 
-def heavy_hitters(national: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """(Year, Name) pairs holding at least ``share`` of the year's births."""
+def heavy_hitters(national: DataFrame, share: Decimal = HEAVY_SHARE) -> DataFrame:
+    """(Year, Name) pairs holding at least ``share`` of the year's births.
+
+    The share is applied as an exact fraction n/d (births * d >= total * n in integers),
+    so a name at exactly the share is kept and rounding never moves the boundary.
+    """
+    exact = Fraction(share)
     per_name = (national.where(F.col("Name").isNotNull() & F.col("Year").isNotNull())
                 .groupBy("Year", "Name").agg(F.sum("Count").alias("births")))
     per_year = per_name.groupBy("Year").agg(F.sum("births").alias("_year_total"))
     # One row per year: bounded by the calendar, safe to broadcast.
     return (per_name.join(F.broadcast(per_year), "Year")
-            .where(F.col("births") >= F.col("_year_total") * F.lit(share))
+            .where(F.col("births") * F.lit(exact.denominator)
+                   >= F.col("_year_total") * F.lit(exact.numerator))
             .where(F.col("births").isNotNull() & (F.col("_year_total") > 0))
             .select("Year", "Name", F.col("births").cast("double").alias("births_est")))
 

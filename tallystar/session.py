@@ -34,18 +34,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must materialise data (surrogate keys, stream state, written tables) keep
-    it here so that any executor, and a restarted job, can read it back.
+    it here so that any executor, and a restarted job, can read it back. The setting is
+    read from the session (``spark.checkpoint.dir``); when it is unset, a folder under
+    the session's warehouse location (``spark.sql.warehouse.dir``, the storage the
+    cluster already uses for tables) is set as the checkpoint folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

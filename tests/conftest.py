@@ -12,15 +12,15 @@ from tallystar.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = build_session("local[4]", "tallystar-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
-        "spark.checkpoint.dir": checkpoints,
         "spark.driver.memory": "4g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the cluster names; only a session without one gets a
+    # fresh scratch folder.
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
