@@ -30,6 +30,25 @@ def loadable(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("Name").isNotNull() & F.col("Year").isNotNull())
 
 
+def feed_dates(feed: DataFrame) -> DataFrame:
+    """The distinct fact dates a feed can produce (1 January of each of its years).
+
+    Bounded by the calendar, so it is broadcast.
+    """
+    return F.broadcast(loadable(feed).select(year_to_date("Year").alias("Date")).distinct())
+
+
+def facts_on(facts: DataFrame, dates: DataFrame | None) -> DataFrame:
+    """Facts restricted to ``dates``.
+
+    Facts are partitioned by Date, so this broadcast semi join becomes dynamic partition
+    pruning: only the partitions of the feed's years are read, not the whole table.
+    """
+    if dates is None:
+        return facts
+    return facts.join(dates, "Date", "left_semi")
+
+
 def _name_ids(star: Star) -> DataFrame:
     return (star.name_dim.where(F.col("Name").isNotNull())
             .select(F.col("Id").alias("NameId"), "Name"))
@@ -72,13 +91,16 @@ def state_rejects(feed: DataFrame, star: Star) -> DataFrame:
             .select("Id", "Name", "Year", "Gender", "State", "Count", "reason"))
 
 
-def guard_new(candidates: DataFrame, facts: DataFrame, guard: str = "period") -> DataFrame:
+def guard_new(candidates: DataFrame, facts: DataFrame, guard: str = "period",
+              dates: DataFrame | None = None) -> DataFrame:
     """Drop candidate facts that are already loaded.
 
     ``period``: skip every row whose Date already has any fact (whole years load once).
     ``grain``: skip rows whose (NameId, StateId, Date, GenderId) already has a fact, so
-    a partly written year is completed.
+    a partly written year is completed. ``dates`` (see :func:`feed_dates`) limits the
+    facts read to the candidates' years.
     """
+    facts = facts_on(facts, dates)
     if guard == "period":
         # One row per loaded year: bounded by the calendar, safe to broadcast.
         loaded = F.broadcast(facts.where(F.col("Date").isNotNull()).select("Date").distinct())
@@ -131,6 +153,7 @@ def backfill_candidates(national: DataFrame, name_dim: DataFrame, facts: DataFra
     """
     if mode not in BACKFILL_MODES:
         raise ValueError(f"mode must be one of {BACKFILL_MODES}, not {mode!r}")
+    facts = facts_on(facts, feed_dates(national))
     totals = national_totals(national, name_dim)
     loaded = loaded_totals(facts).withColumnRenamed("Count", "loaded")
     anonymized = facts.where(F.col("StateId") == ANONYMIZED_STATE_ID).select(*TOTAL_KEYS)
@@ -150,6 +173,7 @@ def backfill_candidates(national: DataFrame, name_dim: DataFrame, facts: DataFra
 
 def overcovered_groups(national: DataFrame, name_dim: DataFrame, facts: DataFrame) -> DataFrame:
     """National groups whose loaded state total exceeds the national total."""
+    facts = facts_on(facts, feed_dates(national))
     totals = national_totals(national, name_dim)
     loaded = loaded_totals(facts).withColumnRenamed("Count", "loaded")
     anonymized = facts.where(F.col("StateId") == ANONYMIZED_STATE_ID).select(*TOTAL_KEYS)

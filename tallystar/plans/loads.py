@@ -139,7 +139,8 @@ def load_state_facts(warehouse: Warehouse, state_rows: DataFrame,
     star = star_of(warehouse)
     warehouse.replace("rejects_state_load", facts.state_rejects(state_rows, star))
     resolved = facts.resolve_state_rows(state_rows, star)
-    return _append_facts(warehouse, facts.guard_new(resolved, star.name_facts, guard))
+    fresh = facts.guard_new(resolved, star.name_facts, guard, facts.feed_dates(state_rows))
+    return _append_facts(warehouse, fresh)
 
 
 def backfill_national_facts(warehouse: Warehouse, national_rows: DataFrame,
