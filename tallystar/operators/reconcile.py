@@ -1,8 +1,9 @@
 """Reconciliation of the detailed (state) feed with the coarse (national) feed.
 
 The state feed is summed to national grain, each side is divided by its own total, and
-the two are full-outer-joined on (Name, Year, Gender). The totals are scalar subqueries:
-Spark computes each once as its own small job instead of moving rows to one partition.
+the two are matched on (Name, Year, Gender) with full-outer-join semantics. The totals
+are scalar subqueries: Spark computes each once as its own small job instead of moving
+rows to one partition.
 """
 
 from __future__ import annotations
@@ -62,7 +63,15 @@ def reconcile(state: DataFrame, national: DataFrame) -> DataFrame:
         .withColumnRenamed("Count", "Count_state")
     coarse = with_share(national.select(*GRAIN, "Count"), name="ProportionCount_national") \
         .withColumnRenamed("Count", "Count_national")
-    joined = fine.join(coarse, GRAIN, "full")
+    # The full outer join is written as its two halves. Every national row, repeats
+    # included, left-joins its state group (one row per key), so adaptive execution can
+    # split a key whose copies pile up; state groups without a national row come from an
+    # anti join against the distinct national keys. Null keys never match, as in SQL.
+    national_keys = coarse.select(*GRAIN)
+    for k in GRAIN:
+        national_keys = national_keys.where(F.col(k).isNotNull())
+    state_only = fine.join(national_keys.distinct(), GRAIN, "left_anti")
+    joined = coarse.join(fine, GRAIN, "left").unionByName(state_only, allowMissingColumns=True)
     rel = F.try_divide(F.col("ProportionCount_national") - F.col("ProportionCount_state"),
                        F.when(F.col("ProportionCount_state") != 0,
                               F.col("ProportionCount_state")))
