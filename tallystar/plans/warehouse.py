@@ -171,6 +171,20 @@ class Warehouse:
         """Write ``df`` as a snapshot that supersedes earlier content; return it read back."""
         return self.read_part(table, self._write(table, df, "snapshot"))
 
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite ``table``'s committed content as one snapshot.
+
+        Appended parts accumulate with every load; compacting folds them (and the base)
+        into one snapshot laid out as the table's partitioning asks, so later reads list
+        fewer folders and prune by partition everywhere. Earlier parts are left in place
+        for readers that started before; the snapshot supersedes them.
+        """
+        sort_by = self.partitioning.get(table)
+        data = self.read(table)
+        if sort_by:
+            data = data.repartitionByRange(*sort_by)
+        return self.replace(table, data)
+
     def drop(self, table: str) -> None:
         """Delete a table this warehouse object created in this run; others are left alone."""
         if table not in self._created:

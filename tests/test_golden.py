@@ -128,3 +128,17 @@ def test_sql_over_the_warehouse(spark):
     assert empty.columns == ["Name", "Origin"] and empty.count() == 0
     with pytest.raises(Exception):
         sql.run_statements(spark, ["SELECT * FROM no_such_table"])
+
+
+def test_compaction_keeps_content(spark):
+    wh = fresh(spark)
+    loads.load_warehouse(wh, feeds(spark))
+    before = sorted(wh.read("name_facts").collect())
+    wh.compact("name_facts")
+    assert sorted(wh.read("name_facts").collect()) == before
+    start, appends = wh.current_paths("name_facts")
+    assert "snapshot" in start and appends == []
+    batch = spark.createDataFrame([(20, "Emma", 1990, "F", "CA", 9)], STATE_FEED)
+    loads.register_names(wh, batch)
+    assert len(loads.load_state_facts(wh, batch).collect()) == 1
+    assert wh.read("name_facts").count() == len(before) + 1
