@@ -75,3 +75,27 @@ def test_replayed_batch_writes_once(spark):
     first = wh.read("name_facts").count()
     streams.load_state_batch(wh, batch, 0)
     assert wh.read("name_facts").count() == first
+
+
+def test_late_manifest_is_judged_in_full(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    root = str(tmp_path)
+    files = _split(spark, tables, "landed_files", root, 3)
+    lines = _split(spark, tables, "manifest_lines", root, 1)
+    landed_inbox, manifest_inbox = f"{root}/landed", f"{root}/manifests"
+    os.makedirs(manifest_inbox)
+    sink, checkpoints = f"{root}/sink", f"{root}/cp"
+
+    def run():
+        for query in streams.start_landing_refresh(spark, landed_inbox, manifest_inbox, sink,
+                                                   checkpoints, max_files_per_trigger=1):
+            query.awaitTermination()
+
+    _arrive(files, landed_inbox)
+    run()
+    early = {r.status for r in streams.landing_status(spark, sink).collect()}
+    assert "current" not in early  # no manifest yet
+    _arrive(lines, manifest_inbox)
+    run()
+    assert sorted(streams.landing_status(spark, sink).collect()) == \
+        sorted(jobs.refresh_landing_zone(spark, tables).collect())
