@@ -201,7 +201,7 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
                                                 none.alias("tagged")])))
 
 
-# Reference statements of what the loads produce, for DuckDB over the input tables -------
+# DuckDB statements of what the loads produce, over the input tables ---------------------
 
 STAGE_STATE_FEED_SQL = """
 SELECT Id, Name, Year, Gender, State, Count FROM state_name_counts

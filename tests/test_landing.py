@@ -1,6 +1,6 @@
 """Landing jobs: checksums, manifest checks, unpacking and CSV parsing.
 
-Unpacking is compared with a plain-Python reference (zipfile + hashlib) over the same
+Unpacking is compared with a plain-Python statement of the rules (zipfile + hashlib) over the same
 rows; the edge cases use small made-up landing zones.
 """
 
@@ -22,7 +22,7 @@ from tallystar.sources import landing
 from tallystar.sources.tables import LANDED_FILES, MANIFEST_LINES, NATIONAL_FEED
 
 
-def _reference_refresh(landed_rows, manifest_rows):
+def _expected_refresh(landed_rows, manifest_rows):
     """Plain-Python statement of the refresh rules."""
     files = {r["path"]: bytes(r["content"]) for r in landed_rows}
     folders = {p.rsplit("/", 1)[0] for p in files}
@@ -76,11 +76,11 @@ def _zip(members: dict[str, bytes]) -> bytes:
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
-def test_refresh_matches_reference(spark, dataset):
+def test_refresh_matches_plain_python(spark, dataset):
     tables = data_dir(dataset)
     landed = spark.read.parquet(os.path.join(tables, "landed_files.parquet")).collect()
     manifest = spark.read.parquet(os.path.join(tables, "manifest_lines.parquet")).collect()
-    want = _reference_refresh([r.asDict() for r in landed], [r.asDict() for r in manifest])
+    want = _expected_refresh([r.asDict() for r in landed], [r.asDict() for r in manifest])
     got = {(r.folder, r.file): (r.source, r.md5, r.matching_lines, r.status)
            for r in jobs.refresh_landing_zone(spark, tables).collect()}
     assert got == want
