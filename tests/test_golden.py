@@ -5,6 +5,8 @@ All feed rows below are made up for the test.
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tallystar.operators import reconcile, reports
@@ -142,3 +144,26 @@ def test_compaction_keeps_content(spark):
     loads.register_names(wh, batch)
     assert len(loads.load_state_facts(wh, batch).collect()) == 1
     assert wh.read("name_facts").count() == len(before) + 1
+
+
+def test_uncommitted_part_is_ignored_and_load_can_be_repeated(spark):
+    wh = fresh(spark)
+    f = feeds(spark)
+    loads.register_names(wh, f.state)
+    # A fact batch whose job died before committing: files written, no _SUCCESS marker.
+    crashed = wh._next_part("name_facts", "append")
+    spark.createDataFrame([(99, 1, None, 0, 5, 1000)], "Id long, NameId long, Date date, "
+                          "GenderId short, StateId short, Count long") \
+        .write.parquet(crashed)
+    os.remove(os.path.join(crashed.replace("file:", ""), "_SUCCESS"))
+    assert wh.read("name_facts").count() == 0
+    loaded = loads.load_state_facts(wh, f.state).collect()
+    assert len(loaded) == 6 and min(r.Id for r in loaded) == 1
+    assert wh.read("name_facts").count() == 6
+
+
+def test_command_line_lists_every_job():
+    from tallystar.__main__ import available_jobs
+    known = available_jobs()
+    assert {"load_warehouse", "trending_names", "refresh_landing_zone"} <= set(known)
+    assert "stage" not in known
