@@ -111,13 +111,19 @@ def guard_new(candidates: DataFrame, facts: DataFrame, guard: str = "period",
 
 
 def national_totals(national: DataFrame, name_dim: DataFrame) -> DataFrame:
-    """National counts summed by (NameId, Date, GenderId); all non-M/F codes share id 2."""
+    """National counts summed by (NameId, Date, GenderId); all non-M/F codes share id 2.
+
+    The feed is summed by (Name, Date, GenderId) before it meets the name dimension, so
+    the join sees one row per group. Dimension ids are unique, so each id has one name
+    and the joined groups stay one row per (NameId, Date, GenderId).
+    """
     names = (name_dim.where(F.col("Name").isNotNull())
              .select(F.col("Id").alias("NameId"), "Name"))
-    return (loadable(national).join(names, "Name")
-            .groupBy("NameId", year_to_date("Year").alias("Date"),
-                     gender_code("Gender").alias("GenderId"))
-            .agg(F.sum("Count").alias("Count")))
+    per_name = (loadable(national)
+                .groupBy("Name", year_to_date("Year").alias("Date"),
+                         gender_code("Gender").alias("GenderId"))
+                .agg(F.sum("Count").alias("Count")))
+    return per_name.join(names, "Name").select("NameId", "Date", "GenderId", "Count")
 
 
 NATIONAL_TOTALS_SQL = """

@@ -192,3 +192,16 @@ def test_csv_scan_reads_every_national_file(spark):
         expected += sum(1 for rec in csv.reader(io.StringIO(bytes(r.content).decode()))
                         if rec) - 1
     assert jobs.csv_scan(spark, tables).count() == expected
+
+
+def test_reading_written_feed_files_matches_landed_parse(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    landed = spark.read.parquet(os.path.join(tables, "landed_files.parquet"))
+    out = str(tmp_path / "unzip")
+    landing.unpack(landed, out_dir=out).collect()
+    files = sorted(str(p) for p in tmp_path.glob("unzip/*/NationalNames.csv"))
+    assert files
+    from_files = landing.read_feed(spark, files, NATIONAL_FEED)
+    from_table = landing.parse_landed_csv(
+        landed.where(F.col("path").endswith("/NationalNames.csv")), NATIONAL_FEED).drop("path")
+    assert sorted(from_files.collect()) == sorted(from_table.collect())
