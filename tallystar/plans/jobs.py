@@ -29,6 +29,7 @@ from tallystar.streaming import jobs as streams
 # Dashboard ---------------------------------------------------------------------------
 
 def star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts with name, origin, gender, state and date attached, as dashboards read them."""
     return reports.star_view(read_star(spark, tables_dir))
 
 
@@ -40,46 +41,57 @@ def slice_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def births_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per fact date across all states, for the trend chart."""
     return reports.births_over_time(read_named(spark, tables_dir, "name_facts"))
 
 
 def births_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per state with its full name for a map; anonymized counts keep their own row."""
     return reports.births_by_state(read_star(spark, tables_dir))
 
 
 def births_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per state and year, for a map over time."""
     return reports.births_by_state_year(read_star(spark, tables_dir))
 
 
 def origin_births_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births and distinct names per year and origin tag."""
     return reports.origin_births_by_year(read_star(spark, tables_dir))
 
 
 def trending_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten names per year and gender with the change from the previous year."""
     return reports.trending_names(read_star(spark, tables_dir), k=10)
 
 
 def top_names_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most given names per state, year and gender."""
     return reports.top_names_by_state_year(read_star(spark, tables_dir), k=5)
 
 
 def name_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name's popularity rank per year and gender; ties share a rank."""
     return reports.name_rank_history(read_star(spark, tables_dir))
 
 
 def year_over_year_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per year and the growth from the previous calendar year."""
     return reports.year_over_year_growth(read_named(spark, tables_dir, "name_facts"))
 
 
 def anonymized_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, state births against anonymized (backfilled) births."""
     return reports.anonymized_share_by_year(read_star(spark, tables_dir))
 
 
 def gender_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and year, female and male births and the female share."""
     return profile.gender_share_by_year(*_feeds(spark, tables_dir))
 
 
 def origin_list_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each origin-list name, how often listed, and whether the dimension holds it."""
     return dimensions.list_coverage(read_named(spark, tables_dir, "name_dim"),
                                     read_named(spark, tables_dir, "origin_names"))
 
@@ -92,58 +104,72 @@ def _feeds(spark: SparkSession, tables_dir: str):
 
 
 def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, year span, distinct genders and total births of each feed."""
     return profile.feed_profile(*_feeds(spark, tables_dir))
 
 
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's distinct gender codes, null included, with row counts."""
     return profile.distinct_values(*_feeds(spark, tables_dir))
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls in every column of each feed."""
     return profile.feed_null_counts(*_feeds(spark, tables_dir))
 
 
 def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per year of each feed."""
     return profile.yearly_totals(*_feeds(spark, tables_dir))
 
 
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column."""
     return profile.duplicate_rows(*_feeds(spark, tables_dir))
 
 
 def repeated_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grain keys carried by several rows, with the spread of their counts."""
     return profile.repeated_keys(*_feeds(spark, tables_dir))
 
 
 def state_name_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and year: distinct names, births, the top name's share."""
     return profile.state_name_diversity(read_named(spark, tables_dir, "state_name_counts"))
 
 
 def regional_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name: its total, its top state and that state's share."""
     return profile.regional_concentration(read_named(spark, tables_dir, "state_name_counts"))
 
 
 def suppression_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, how far state births fall short of national births."""
     return profile.suppression_gap_by_year(*_feeds(spark, tables_dir))
 
 
 def name_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name and gender: first and last year, years present, total births."""
     return profile.name_lifecycle(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def name_peak_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name and gender: the peak year and its share of that year's births."""
     return profile.name_peak_year(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def unisex_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names given to girls and boys, with the female share of their births."""
     return profile.unisex_names(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def new_names_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names debuting each year and their births in that year."""
     return profile.new_names_per_year(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def name_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-year moving average of national births per name and gender."""
     return profile.name_moving_average(read_named(spark, tables_dir, "national_name_counts"))
 
 
@@ -154,38 +180,47 @@ def _reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coarsen_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state feed summed to national grain (name, year, gender)."""
     return reconcile.coarsen_grain(read_named(spark, tables_dir, "state_name_counts"))
 
 
 def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each national row's share of the national total."""
     return reconcile.share_of_total(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds compared by share of their own totals at national grain."""
     return _reconciled(spark, tables_dir)
 
 
 def filter_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciled rows whose national count is above 255."""
     return reconcile.filter_popular(_reconciled(spark, tables_dir))
 
 
 def filter_rare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconciled rows whose national count is below 250."""
     return reconcile.filter_rare(_reconciled(spark, tables_dir))
 
 
 def reconciliation_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points of the three reconciliation plots."""
     return reconcile.reconciliation_series(_reconciled(spark, tables_dir))
 
 
 def top_discrepancies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest share discrepancies between the feeds."""
     return reconcile.top_discrepancies(_reconciled(spark, tables_dir))
 
 
 def top_discrepancies_popular(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest share discrepancies among popular names."""
     return reconcile.top_discrepancies(reconcile.filter_popular(_reconciled(spark, tables_dir)))
 
 
 def drill_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows of both feeds behind the ten largest discrepancies."""
     state, national = _feeds(spark, tables_dir)
     keys = reconcile.top_discrepancies(reconcile.reconcile(state, national))
     return reconcile.drill_back(state, national, keys)
@@ -199,28 +234,33 @@ def _warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
 
 
 def stage_state_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the state feed as raw_StateNames; write rows without name or year as rejects."""
     wh = _warehouse(spark, tables_dir, "stage_state_feed")
     return loads.stage(wh, "StateNames", read_named(spark, tables_dir, "state_name_counts"))
 
 
 def stage_national_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the national feed as raw_NationalNames; write rejects."""
     wh = _warehouse(spark, tables_dir, "stage_national_feed")
     return loads.stage(wh, "NationalNames",
                        read_named(spark, tables_dir, "national_name_counts"))
 
 
 def stage_origin_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the origin list as raw_data."""
     wh = _warehouse(spark, tables_dir, "stage_origin_list")
     return loads.stage(wh, "data", read_named(spark, tables_dir, "origin_names"))
 
 
 def load_name_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the state feed's unseen names with new ids; return the whole dimension."""
     wh = _warehouse(spark, tables_dir, "load_name_dimension")
     loads.register_names(wh, read_named(spark, tables_dir, "state_name_counts"))
     return wh.read("name_dim")
 
 
 def load_state_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register names, then append state facts for years with no fact yet."""
     wh = _warehouse(spark, tables_dir, "load_state_facts")
     state = read_named(spark, tables_dir, "state_name_counts")
     loads.register_names(wh, state)
@@ -228,6 +268,7 @@ def load_state_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register names, then append state facts for grain keys still missing."""
     wh = _warehouse(spark, tables_dir, "resume_interrupted_load")
     state = read_named(spark, tables_dir, "state_name_counts")
     loads.register_names(wh, state)
@@ -235,6 +276,7 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State rows the load drops, with the first reason that applies."""
     return facts.state_rejects(read_named(spark, tables_dir, "state_name_counts"),
                                read_star(spark, tables_dir))
 
@@ -249,50 +291,60 @@ def _backfill(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
 
 
 def backfill_national_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the state load, backfill national totals for uncovered groups."""
     return _backfill(spark, tables_dir, "uncovered")
 
 
 def backfill_national_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the state load, backfill uncovered groups and positive remainders."""
     return _backfill(spark, tables_dir, "residual")
 
 
 def register_national_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the state names, add national-only names; return the new members."""
     wh = _warehouse(spark, tables_dir, "register_national_names")
     loads.register_names(wh, read_named(spark, tables_dir, "state_name_counts"))
     return loads.register_names(wh, read_named(spark, tables_dir, "national_name_counts"))
 
 
 def tag_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag dimension names found on the origin list, in a new snapshot."""
     wh = _warehouse(spark, tables_dir, "tag_origin")
     return loads.tag_origin(wh, read_named(spark, tables_dir, "origin_names"))
 
 
 def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the seeded state members into the state dimension."""
     wh = _warehouse(spark, tables_dir, "upsert_dimension")
     return loads.upsert_dimension(wh, "state_dim", state_seed(spark))
 
 
 def surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids the national feed's unseen names would get, in code-point order."""
     dim = read_named(spark, tables_dir, "name_dim")
     new = dimensions.new_members(read_named(spark, tables_dir, "national_name_counts"), dim)
     return assign_ids(new, max_id(dim), [F.col("Name").asc()]).select("Name", "Id")
 
 
 def national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National counts summed by name id, year date and gender id."""
     return facts.national_totals(read_named(spark, tables_dir, "national_name_counts"),
                                  read_named(spark, tables_dir, "name_dim"))
 
 
 def loaded_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Existing fact counts summed over all states by name, date and gender."""
     return facts.loaded_totals(read_named(spark, tables_dir, "name_facts"))
 
 
 def feed_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose current state-feed sums differ from what was loaded."""
     return facts.feed_version_diff(read_named(spark, tables_dir, "state_name_counts"),
                                    read_star(spark, tables_dir))
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole load in data order; returns row counts of the star tables."""
     wh = _warehouse(spark, tables_dir, "load_warehouse")
     return loads.load_warehouse(wh, read_feeds(spark, tables_dir))
 
@@ -311,10 +363,12 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MD5 of every landed file as stored."""
     return landing.file_checksums(read_named(spark, tables_dir, "landed_files"))
 
 
 def manifest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current or stale for every plain landed file, per its folder's manifest."""
     return landing.manifest_changes(*_landing(spark, tables_dir))
 
 
@@ -341,6 +395,7 @@ def refresh_landing_zone(spark: SparkSession, tables_dir: str, strict: bool = Fa
 
 
 def integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected files that are not current, with the reason."""
     landed, lines = _landing(spark, tables_dir)
     return landing.failures(landing.refresh(landed, lines), lines)
 
@@ -355,6 +410,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Checks and exports -----------------------------------------------------------------
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key, null, reference, domain and length violations of the star."""
     return constraints.violations(read_star(spark, tables_dir))
 
 
@@ -368,14 +424,17 @@ def delimited_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Approximate tiles ------------------------------------------------------------------
 
 def approx_distinct_names_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct names per state and year."""
     return approx.approx_distinct_names(read_named(spark, tables_dir, "state_name_counts"))
 
 
 def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of national counts per year."""
     return approx.approx_count_quantiles(read_named(spark, tables_dir, "national_name_counts"))
 
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names holding at least half a percent of a year's national births."""
     return approx.heavy_hitters(read_named(spark, tables_dir, "national_name_counts"))
 
 
