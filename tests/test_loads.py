@@ -71,3 +71,16 @@ def test_new_ids_do_not_depend_on_partitioning(spark):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_resume_twice_adds_nothing_the_second_time(spark):
+    tables = data_dir("odd")
+    wh = loads.prepare(warehouse_over(spark, scratch_path(spark, "resume-twice"), tables))
+    state = read_feeds(spark, tables).state
+    loads.register_names(wh, state)
+    first = loads.load_state_facts(wh, state, guard="grain").count()
+    assert first > 0
+    loads.register_names(wh, state)
+    assert loads.load_state_facts(wh, state, guard="grain").count() == 0
+    ids = [r.Id for r in wh.read("name_facts").select("Id").collect()]
+    assert len(ids) == len(set(ids))
