@@ -21,6 +21,10 @@ def _with_state(national: DataFrame) -> DataFrame:
                            F.lit(None).cast("string").alias("State"), "Count")
 
 
+def _zero_if_null(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
 def _tagged(state: DataFrame, national: DataFrame, build) -> DataFrame:
     return (build(state).withColumn("feed", F.lit("state"))
             .unionByName(build(national).withColumn("feed", F.lit("national"))))
@@ -204,16 +208,12 @@ def regional_concentration(state: DataFrame) -> DataFrame:
            .withColumn("_total", F.sum("births").over(Window.partitionBy("Name")))
            .withColumn("_states", F.count(F.lit(1)).over(Window.partitionBy("Name")))
            .where(F.col("_pos") == 1))
-    return top.select("Name", sum_or_zero_col("_total").alias("births"),
+    return top.select("Name", _zero_if_null("_total").alias("births"),
                       F.col("State").alias("top_state"),
-                      ratio("births", sum_or_zero_col("_total")).alias("top_share"),
+                      ratio("births", _zero_if_null("_total")).alias("top_share"),
                       F.col("_states").cast("bigint").alias("states"))
 
 
-def sum_or_zero_col(c: str):
-    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-
 REGIONAL_CONCENTRATION_SQL = """
 WITH s AS (
   SELECT Name, State, sum(Count) AS births FROM state_name_counts
