@@ -167,3 +167,15 @@ def test_command_line_lists_every_job():
     known = available_jobs()
     assert {"load_warehouse", "trending_names", "refresh_landing_zone"} <= set(known)
     assert "stage" not in known
+
+
+def test_drop_touches_only_tables_made_in_this_run(spark):
+    wh = fresh(spark)
+    loads.stage(wh, "data", feeds(spark).origins)
+    later = Warehouse(spark, wh.root)  # another run over the same folder
+    later.schemas.update(loads.STAGING_SCHEMAS)
+    later.drop("raw_data")
+    assert later.has("raw_data")
+    wh.drop("raw_data")
+    assert not later.has("raw_data")
+    assert later.has("name_dim") and later.has("state_dim")
