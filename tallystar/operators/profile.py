@@ -408,3 +408,32 @@ SELECT feed, Year, f_births, m_births,
        CAST(f_births AS DOUBLE) / NULLIF(f_births + m_births, 0) AS female_share
 FROM t
 """
+
+
+def name_spread_by_state(state: DataFrame, national: DataFrame) -> DataFrame:
+    """Per name and state: the first year the name appears in that state, its first year
+    nationally, and the lag between them, to follow how names spread across states.
+
+    Both sides are single aggregations (first year per key); the national side has one
+    row per name, so the join is one-to-many on the name.
+    """
+    first_in_state = (state.where(F.col("Name").isNotNull() & F.col("State").isNotNull()
+                                  & F.col("Year").isNotNull())
+                      .groupBy("Name", "State").agg(F.min("Year").alias("state_first_year")))
+    first_national = (national.where(F.col("Name").isNotNull() & F.col("Year").isNotNull())
+                      .groupBy("Name").agg(F.min("Year").alias("national_first_year")))
+    return (first_in_state.join(first_national, "Name", "left")
+            .select("Name", "State", "state_first_year", "national_first_year",
+                    (F.col("state_first_year") - F.col("national_first_year"))
+                    .alias("lag_years")))
+
+
+NAME_SPREAD_BY_STATE_SQL = """
+WITH s AS (SELECT Name, State, min(Year) AS state_first_year FROM state_name_counts
+           WHERE Name IS NOT NULL AND State IS NOT NULL AND Year IS NOT NULL GROUP BY ALL),
+n AS (SELECT Name, min(Year) AS national_first_year FROM national_name_counts
+      WHERE Name IS NOT NULL AND Year IS NOT NULL GROUP BY Name)
+SELECT s.Name, s.State, s.state_first_year, n.national_first_year,
+       s.state_first_year - n.national_first_year AS lag_years
+FROM s LEFT JOIN n ON s.Name = n.Name
+"""

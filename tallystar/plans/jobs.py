@@ -168,6 +168,11 @@ def new_names_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.new_names_per_year(read_named(spark, tables_dir, "national_name_counts"))
 
 
+def name_spread_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name and state: first year there, first year nationally, and the lag."""
+    return profile.name_spread_by_state(*_feeds(spark, tables_dir))
+
+
 def name_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-year moving average of national births per name and gender."""
     return profile.name_moving_average(read_named(spark, tables_dir, "national_name_counts"))

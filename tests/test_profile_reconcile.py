@@ -24,6 +24,7 @@ CASES = [
     (jobs.new_names_per_year, profile.NEW_NAMES_PER_YEAR_SQL),
     (jobs.name_moving_average, profile.NAME_MOVING_AVERAGE_SQL),
     (jobs.gender_share_by_year, profile.GENDER_SHARE_BY_YEAR_SQL),
+    (jobs.name_spread_by_state, profile.NAME_SPREAD_BY_STATE_SQL),
     (jobs.coarsen_grain, reconcile.COARSEN_GRAIN_SQL),
     (jobs.share_of_total, reconcile.SHARE_OF_TOTAL_SQL),
     (jobs.reconcile_feeds, reconcile.RECONCILE_FEEDS_SQL),
