@@ -19,7 +19,8 @@ from tallystar.operators import dimensions, facts
 from tallystar.operators.keys import max_id, write_with_ids
 from tallystar.plans.warehouse import Warehouse
 from tallystar.sources.tables import (
-    NAME_FACTS, NATIONAL_FEED, ORIGIN_LIST, STATE_FEED, Feeds, Star, gender_seed, state_seed,
+    NAME_FACTS, NATIONAL_FEED, ORIGIN_LABEL, ORIGIN_LIST, STATE_FEED, STATE_SEED, Feeds, Star,
+    gender_seed, state_seed,
 )
 
 STAGED = {
@@ -184,8 +185,6 @@ def load_warehouse(warehouse: Warehouse, feeds: Feeds,
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
     """Row counts of the star tables, the fact total and the tagged names."""
-    from tallystar.sources.tables import ORIGIN_LABEL
-
     def summary(table: str, extra: list) -> DataFrame:
         return warehouse.read(table).agg(F.count(F.lit(1)).alias("rows"), *extra) \
             .select(F.lit(table).alias("table_name"), "rows",
@@ -328,8 +327,6 @@ WHERE reason IS NOT NULL
 
 
 def _seed_values() -> str:
-    from tallystar.sources.tables import STATE_SEED
-
     def quoted(text: str) -> str:
         return "'" + text.replace("'", "''") + "'"
     return ", ".join(f"({i}, {quoted(s)}, {quoted(long)})" for i, s, long in STATE_SEED)
