@@ -84,3 +84,19 @@ def test_resume_twice_adds_nothing_the_second_time(spark):
     assert loads.load_state_facts(wh, state, guard="grain").count() == 0
     ids = [r.Id for r in wh.read("name_facts").select("Id").collect()]
     assert len(ids) == len(set(ids))
+
+
+@pytest.mark.parametrize("job", [jobs.load_state_facts, jobs.backfill_national_facts,
+                                 jobs.trending_names, jobs.name_rank_history,
+                                 jobs.top_discrepancies])
+def test_results_do_not_depend_on_partitioning(spark, job):
+    tables = data_dir("odd")
+    wide = sorted(job(spark, tables).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        narrow = sorted(job(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert wide == narrow
