@@ -94,7 +94,8 @@ def check(spark: SparkSession, star: Star) -> None:
 
 def _unique_sql(table: str) -> str:
     return (f"SELECT '{table}', 'id_unique', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
-            f"(SELECT count(*) AS n FROM {table} WHERE Id IS NOT NULL GROUP BY Id HAVING count(*) > 1)")
+            f"(SELECT count(*) AS n FROM {table} WHERE Id IS NOT NULL GROUP BY Id "
+            f"HAVING count(*) > 1)")
 
 
 def _fk_sql(column: str, dim: str, rule: str) -> str:

@@ -83,7 +83,8 @@ NULL_COUNTS_SQL = """
 SELECT * FROM (
   SELECT 'state' AS feed, unnest(['Id','Name','Year','Gender','State','Count']) AS column_name,
          unnest([count(*) - count(Id), count(*) - count(Name), count(*) - count(Year),
-                 count(*) - count(Gender), count(*) - count(State), count(*) - count(Count)]) AS nulls
+                 count(*) - count(Gender), count(*) - count(State),
+                 count(*) - count(Count)]) AS nulls
   FROM state_name_counts)
 UNION ALL
 SELECT * FROM (
@@ -351,7 +352,8 @@ def new_names_per_year(national: DataFrame) -> DataFrame:
 NEW_NAMES_PER_YEAR_SQL = """
 WITH d AS (SELECT Name, min(Year) AS Year FROM national_name_counts
            WHERE Name IS NOT NULL AND Year IS NOT NULL GROUP BY Name)
-SELECT d.Year, count(DISTINCT d.Name) AS new_names, CAST(coalesce(sum(n.Count), 0) AS BIGINT) AS births
+SELECT d.Year, count(DISTINCT d.Name) AS new_names,
+       CAST(coalesce(sum(n.Count), 0) AS BIGINT) AS births
 FROM d JOIN national_name_counts n ON n.Name = d.Name AND n.Year = d.Year
 GROUP BY d.Year
 """

@@ -244,7 +244,8 @@ FROM (
   WHERE r.Name IS NOT NULL AND r.Year IS NOT NULL AND {{guard}})
 """
 
-_PERIOD_GUARD = "make_date(r.Year, 1, 1) NOT IN (SELECT Date FROM name_facts WHERE Date IS NOT NULL)"
+_PERIOD_GUARD = ("make_date(r.Year, 1, 1) NOT IN "
+                 "(SELECT Date FROM name_facts WHERE Date IS NOT NULL)")
 _GRAIN_GUARD = """NOT EXISTS (SELECT 1 FROM name_facts f WHERE f.NameId = n.Id
   AND f.StateId = s.Id AND f.Date = make_date(r.Year, 1, 1) AND f.GenderId = g.Id)"""
 

@@ -90,8 +90,10 @@ def test_whole_load_rerun_and_register_option(spark):
 def test_second_batch_guards(spark, guard, expected):
     wh = fresh(spark)
     loads.load_warehouse(wh, feeds(spark))
-    batch = spark.createDataFrame([(9, "Mary", 1911, "F", "CA", 40), (10, "Mary", 1880, "F", "CA", 6),
-                                   (11, "Emma", 1912, "F", "CA", 9), (11, "Emma", 1912, "F", "CA", 9)],
+    batch = spark.createDataFrame([(9, "Mary", 1911, "F", "CA", 40),
+                                   (10, "Mary", 1880, "F", "CA", 6),
+                                   (11, "Emma", 1912, "F", "CA", 9),
+                                   (11, "Emma", 1912, "F", "CA", 9)],
                                   STATE_FEED)
     new_names = loads.register_names(wh, batch).collect()
     assert [(r.Id, r.Name) for r in new_names] == [(7, "Emma")]

@@ -15,7 +15,8 @@ READ_ONLY = [
     "null_counts", "yearly_totals", "duplicate_feed_rows", "repeated_feed_keys",
     "state_name_diversity", "regional_concentration", "suppression_gap_by_year",
     "name_lifecycle", "name_peak_year", "unisex_names", "new_names_per_year",
-    "name_moving_average", "gender_share_by_year", "name_spread_by_state", "coarsen_grain", "share_of_total",
+    "name_moving_average", "gender_share_by_year", "name_spread_by_state", "coarsen_grain",
+    "share_of_total",
     "reconcile_feeds", "filter_popular", "filter_rare", "reconciliation_series",
     "state_feed_rejects", "national_totals", "loaded_totals", "feed_version_diff",
     "constraint_violations", "origin_list_coverage", "approx_distinct_names_by_state_year",
