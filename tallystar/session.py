@@ -19,6 +19,10 @@ DEFAULT_CONF = {
     # batches keep a task from holding many whole files at once.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    # Streaming aggregation state lives in RocksDB on local disk, checkpointed to the shared
+    # folder, rather than in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
