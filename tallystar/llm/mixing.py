@@ -30,6 +30,10 @@ def word_count(text: Column) -> Column:
     return F.size(words).cast("bigint")
 
 
+def _hash(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.lit(SEED), F.col(id_col), F.xxhash64(text_col))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                    total_share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS) -> DataFrame:
     """How much each source should give: adds ``target`` to (source, source_size).
@@ -107,7 +111,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = settle(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(F.lit(SEED), F.col(id_col), F.xxhash64(text_col)).alias("hash")))
+        _hash(id_col, text_col).alias("hash")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = settle(source_targets(sizes, weights, total_share, max_epochs))
     whole = F.coalesce(F.floor(F.col("target") / F.when(F.col("source_size") > 0,
@@ -123,6 +127,19 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     (F.col("whole") + below.cast("bigint")).alias("copies")))
 
 
+def take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+         source_col: str = "source", **options) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as :func:`mix` says."""
+    chosen = (mix(docs, id_col, text_col, source_col, **options)
+              .where("copies > 0").select("hash", "source", "copies").distinct()
+              .withColumnsRenamed({"hash": "_hash", "source": "_source", "copies": "_copies"}))
+    same = ((_hash(id_col, text_col) == F.col("_hash"))
+            & F.col(source_col).eqNullSafe(F.col("_source")))
+    return (docs.join(chosen, same)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*docs.columns))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document, repeats counted."""
     return mix(read_table(spark, tables_dir, "documents")).select(
