@@ -165,7 +165,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted")).distinct()
     is_trusted = F.col(id_col) == F.col("trusted")
-    model = train(docs.select(id_col, text_col).join(trusted, is_trusted, "left_semi"), text_col)
+    # Trusted ids grow with the corpus, so texts and ids meet in a shuffle at every size.
+    model = train(docs.select(id_col, text_col)
+                  .join(trusted.hint("merge"), is_trusted, "left_semi"), text_col)
     scored = perplexity(docs, model, id_col, text_col, lang_col)
     known = scored.join(trusted, F.col("id") == F.col("trusted"), "left_semi")
     limit = (margin * F.percentile_approx("perplexity", quantile, 10000))
