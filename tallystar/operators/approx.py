@@ -25,11 +25,12 @@ HEAVY_SHARE = Decimal("0.005")
 
 
 def approx_distinct_names(state: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
-    """Estimated distinct names per (State, Year)."""
+    """Estimated distinct names per (State, Year), an empty name included."""
+    name = F.concat(F.lit("="), F.col("Name"))  # sketches pass over empty strings
     return (state.where(F.col("Name").isNotNull() & F.col("State").isNotNull()
                         & F.col("Year").isNotNull())
             .groupBy("State", "Year")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("Name", lg_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_k))
                  .cast("double").alias("names_est")))
 
 

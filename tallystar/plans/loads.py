@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.operators import dimensions, facts
-from tallystar.operators.keys import max_id, write_with_ids
+from tallystar.operators.keys import write_with_ids
 from tallystar.plans.warehouse import Warehouse
 from tallystar.sources.tables import (
     NAME_FACTS, NATIONAL_FEED, ORIGIN_LABEL, ORIGIN_LIST, STATE_FEED, STATE_SEED, Feeds, Star,
@@ -80,13 +80,6 @@ def create_star(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
-def seed_star(warehouse: Warehouse) -> None:
-    """Upsert the gender and state seeds; the name dimension and facts start empty."""
-    spark = warehouse.spark
-    for table, seed in (("gender_dim", gender_seed(spark)), ("state_dim", state_seed(spark))):
-        upsert_dimension(warehouse, table, seed)
-
-
 def upsert_dimension(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Insert ``rows`` into a dimension, replacing attributes of existing ids."""
     return warehouse.replace(table, dimensions.upsert(warehouse.read(table), rows, "Id"))
@@ -121,14 +114,14 @@ def register_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Append the loadable rows' unseen names to the name dimension; return the new rows."""
     dim = warehouse.read("name_dim")
     new = dimensions.new_members(facts.loadable(rows), dim)
-    return dimensions.write_new_members(new, max_id(dim),
+    return dimensions.write_new_members(new, warehouse.highest_id("name_dim"),
                                         lambda keyed: warehouse.append("name_dim", keyed))
 
 
 # Facts -----------------------------------------------------------------------------------
 
 def _append_facts(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
-    start = max_id(warehouse.read("name_facts"))
+    start = warehouse.highest_id("name_facts")
     columns = [f.name for f in NAME_FACTS.fields]
     return write_with_ids(candidates, start, facts.FACT_ID_ORDER,
                           lambda keyed: warehouse.append("name_facts", keyed.select(columns)))

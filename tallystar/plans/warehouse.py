@@ -19,6 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.operators.keys import max_id
 from tallystar.sources.tables import SCHEMAS, conform
 
 SUCCESS = "_SUCCESS"
@@ -36,6 +37,9 @@ class Warehouse:
         self.base = dict(base or {})
         self.schemas = {**SCHEMAS, **(schemas or {})}
         self.partitioning: dict[str, list[str]] = {"name_facts": ["Date"]}
+        # What compacting sorts by after the partition columns, so that one large
+        # partition is written by many tasks.
+        self.clustering: dict[str, list[str]] = {"name_facts": ["NameId", "Id"]}
         self._created: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -129,6 +133,33 @@ class Warehouse:
         start, appends = self.current_paths(table)
         return start is not None or bool(appends)
 
+    def highest_id(self, table: str) -> int:
+        """Highest ``Id`` of ``table``, 0 if it has none.
+
+        The answer for each part is stored beside it, so a load reads only the ids of parts
+        that were added since, whatever the table's size.
+        """
+        start, appends = self.current_paths(table)
+        return max((self._highest_of(table, p) for p in [start, *appends] if p), default=0)
+
+    def _highest_of(self, table: str, path: str) -> int:
+        own = path.startswith(self._table_dir(table) + "/")
+        fs, note = self._fs(f"{path}/_highest_id" if own
+                            else f"{self._table_dir(table)}/_highest_id_of_base")
+        if fs.exists(note):
+            stored = fs.open(note)
+            try:
+                return stored.readLong()
+            finally:
+                stored.close()
+        highest = max_id(self.read_part(table, path))
+        out = fs.create(note, True)
+        try:
+            out.writeLong(highest)
+        finally:
+            out.close()
+        return highest
+
     # Writing ------------------------------------------------------------------------------
 
     def _next_part(self, table: str, kind: str, tag: str | None = None) -> str:
@@ -182,7 +213,7 @@ class Warehouse:
         sort_by = self.partitioning.get(table)
         data = self.read(table)
         if sort_by:
-            data = data.repartitionByRange(*sort_by)
+            data = data.repartitionByRange(*sort_by, *self.clustering.get(table, []))
         return self.replace(table, data)
 
     def drop(self, table: str) -> None:
@@ -194,9 +225,6 @@ class Warehouse:
             fs.delete(jpath, True)
         self._created.discard(table)
 
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()
-
 
 STAR_TABLES = ("gender_dim", "state_dim", "name_dim", "name_facts")
 

@@ -157,8 +157,43 @@ def test_unpacked_files_are_written(spark, tmp_path):
     landed = _landed(spark, [("/in/q/NationalNames.csv", body),
                              ("/in/q/StateNames.csv.zip", _zip({"StateNames.csv": body}))])
     landing.unpack(landed, out_dir=str(tmp_path)).collect()
-    assert (tmp_path / "q" / "NationalNames.csv").read_bytes() == body
-    assert (tmp_path / "q" / "StateNames.csv").read_bytes() == body
+    assert (tmp_path / "in/q/NationalNames.csv").read_bytes() == body
+    assert (tmp_path / "in/q/StateNames.csv").read_bytes() == body
+
+
+def test_deliveries_with_one_last_name_stay_apart(spark, tmp_path):
+    landed = _landed(spark, [("/in/us/2020/NationalNames.csv", b"us"),
+                             ("/in/ca/2020/NationalNames.csv", b"ca")])
+    landing.unpack(landed, out_dir=str(tmp_path)).collect()
+    assert (tmp_path / "in/us/2020/NationalNames.csv").read_bytes() == b"us"
+    assert (tmp_path / "in/ca/2020/NationalNames.csv").read_bytes() == b"ca"
+
+
+def test_damaged_compressed_zips_are_reported(spark):
+    # Compressed archives, deliberately damaged at many places for the test.
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("StateNames.csv", "".join(f"{i},{i * i}\n" for i in range(3000)))
+    whole = packed.getvalue()
+    damaged = [whole[:at] + bytes(b ^ 0xFF for b in whole[at:at + 9]) + whole[at + 9:]
+               for at in range(60, len(whole) - 200, len(whole) // 60)]
+    landed = _landed(spark, [(f"/in/{i}/StateNames.csv.zip", data)
+                             for i, data in enumerate(damaged)])
+    assert {r.error for r in landing.unpack(landed).collect()} == {"bad_zip"}
+
+
+def test_strict_check_names_every_failing_file(spark):
+    landed = _landed(spark, [(f"/in/d{i:02}/NationalNames.csv", b"x") for i in range(25)])
+    with pytest.raises(landing.LandingError) as error:
+        landing.check_strict(landing.refresh(landed, _manifest(spark, [])))
+    assert "50 landed files" in str(error.value)
+    assert all(f"/in/d{i:02}/NationalNames.csv" in str(error.value) for i in range(25))
+
+
+def test_long_cells_are_read_whole(spark):
+    text = f"Id,Name,Year,Gender,Count\n1,{'n' * 200_000},1990,F,5\n".encode()
+    files = spark.createDataFrame([("/in/NationalNames.csv", text)], "path string, content binary")
+    assert len(landing.parse_landed_csv(files, NATIONAL_FEED).first().Name) == 200_000
 
 
 def test_csv_parsing(spark):
@@ -199,7 +234,7 @@ def test_reading_written_feed_files_matches_landed_parse(spark, tmp_path):
     landed = spark.read.parquet(os.path.join(tables, "landed_files.parquet"))
     out = str(tmp_path / "unzip")
     landing.unpack(landed, out_dir=out).collect()
-    files = sorted(str(p) for p in tmp_path.glob("unzip/*/NationalNames.csv"))
+    files = sorted(str(p) for p in tmp_path.glob("unzip/**/NationalNames.csv"))
     assert files
     from_files = landing.read_feed(spark, files, NATIONAL_FEED)
     from_table = landing.parse_landed_csv(

@@ -8,9 +8,11 @@ import pytest
 
 from compare import assert_same_rows, data_dir, duck
 from tallystar.plans import jobs
-from tallystar.plans.warehouse import warehouse_over
+from tallystar.plans import loads
+from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
 from tallystar.streaming import jobs as streams
+from tallystar.streaming.sources import Batch
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -71,12 +73,29 @@ def test_replayed_batch_writes_once(spark):
     tables = data_dir("sf0.001")
     wh = warehouse_over(spark, scratch_path(spark, "replay"), tables)
     batch = spark.read.parquet(os.path.join(tables, "state_name_counts.parquet"))
-    streams.load_state_batch(wh, batch, 0)
+    streams.load_state_batch(wh, batch, Batch("a", 0))
     first = wh.read("name_facts").count()
-    streams.load_state_batch(wh, batch, 0)
+    streams.load_state_batch(wh, batch, Batch("a", 0))
     assert wh.read("name_facts").count() == first
 
 
+def test_two_checkpoints_share_a_warehouse(spark, tmp_path):
+    root = str(tmp_path)
+    wh = loads.create_star(Warehouse(spark, scratch_path(spark, "two-streams")))
+    rows = "Id bigint, Name string, Year int, Gender string, State string, Count bigint"
+    for i, (name, births) in enumerate([("Ada", 7), ("Ben", 9)]):
+        feed = spark.createDataFrame([(1, name, 1950, "F", "CA", births)], rows)
+        feed.write.parquet(f"{root}/feed{i}")
+        for _ in range(2):  # the second start finds nothing new
+            streams.start_state_feed_load(spark, f"{root}/feed{i}", wh,
+                                          f"{root}/cp{i}").awaitTermination()
+            streams.start_yearly_totals(spark, f"{root}/feed{i}", f"{root}/totals",
+                                        f"{root}/totals_cp{i}").awaitTermination()
+    assert sorted(r.Count for r in wh.read("name_facts").collect()) == [7, 9]
+    assert [tuple(r) for r in streams.latest_totals(spark, f"{root}/totals").collect()] == \
+        [("CA", 1950, 16)]
+
+
 def test_late_manifest_is_judged_in_full(spark, tmp_path):
     tables = data_dir("sf0.01")
     root = str(tmp_path)
