@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators import (
-    approx, constraints, dimensions, facts, profile, reconcile, reports,
+    approx, constraints, dimensions, facts, profile, reconcile, reports, trends,
 )
 from tallystar.operators.keys import assign_ids, max_id
 from tallystar.plans import loads
@@ -173,6 +173,11 @@ def name_spread_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.name_spread_by_state(*_feeds(spark, tables_dir))
 
 
+def name_share_change_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and decade, the names whose share of births grew most."""
+    return trends.share_changes(*_feeds(spark, tables_dir))
+
+
 def name_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-year moving average of national births per name and gender."""
     return profile.name_moving_average(read_named(spark, tables_dir, "national_name_counts"))
