@@ -1,156 +1,184 @@
 """Judge text by how well a language model of trusted text predicts it.
 
-The model is an interpolated modified Kneser-Ney model over classes of characters: 32
-classes, so that there are at most 32**4 n-grams however large the corpus. Counts are
-aggregated over all trusted text and joined, n-gram by n-gram, into a probability for every
-n-gram. Joining these to the n-grams of each document gives its perplexity. A document is
-rejected if its perplexity is beyond a quantile of that of trusted text in its language.
+The model is an interpolated modified Kneser-Ney model. It reads a text as pieces: up to four
+letters of a word, or one other character. Even invented or rare words then share pieces with
+known ones, while the number of piece pairs goes on growing with the corpus.
+
+The logarithm of a pair's probability is split into weights, one for each n-gram that a text
+holds, so that a text's score is a plain sum over its n-grams. The pairs and pieces that make
+up most of any text are few and are looked up on the spot; all others meet their weights in a
+join sharded by n-gram. A document is rejected if its perplexity is beyond a quantile of that
+of trusted text in its language.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallystar.llm.tables import read_table, settle
 
-ORDER = 4
-CLASS_BITS = 5
-# Letters a to z are classes 0 to 25; other lower-case letters share them.
-CAPITAL, DIGIT, BLANK, STOP, SYMBOL = 26, 27, 28, 29, 30
+PIECE = re.compile(r"[^\W\d_]{1,4}|\S|\n")
+# An n-gram is frequent if it makes up this share of trusted text or more, so there are at
+# most 65,536 frequent pairs and about as many frequent pieces, however large the corpus.
+FREQUENT_SHARE = 2.0 ** -16
 QUANTILE = 0.99
 # A document is rejected only if it is this many times as perplexing as the quantile, since
 # trusted text has documents of its own beyond any quantile.
 MARGIN = 1.1
+# One in so many trusted documents is kept from the model and sets the quantile.
+HELD_OUT = 4
 
 
-def _class_table() -> np.ndarray:
-    """Class of each code point; those past the table's end are like other letters."""
-    table = np.arange(0x3000) % 26
-    for point in range(0x3000):
-        char = chr(point)
-        if "a" <= char <= "z":
-            table[point] = point - ord("a")
-        elif char.isupper():
-            table[point] = CAPITAL
-        elif char.isdigit():
-            table[point] = DIGIT
-        elif char.isspace():
-            table[point] = BLANK
-        elif char in ".,;:?'\"-":
-            table[point] = STOP
-        elif not char.isalpha():
-            table[point] = SYMBOL
-    return table.astype(np.int32)
+class Model(NamedTuple):
+    """``weights`` has columns gram, weight and frequent; ``unknown`` is the logarithm of the
+    probability of a piece never seen."""
 
+    weights: DataFrame
+    unknown: float
 
-CLASSES = _class_table()
 
+@lru_cache(1 << 18)
+def piece_hash(piece: str) -> int:
+    return xxh64_intdigest(piece)
 
-def text_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of a text's character classes and their counts.
 
-    A text begins after blanks, and runs of blanks count as one.
-    """
-    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    classes = np.where(points < len(CLASSES), CLASSES[np.minimum(points, len(CLASSES) - 1)],
-                       (points % 26).astype(np.int32))
-    classes = np.r_[np.full(ORDER - 1, BLANK, np.int32), classes]
-    again = np.r_[False, (classes[1:] == BLANK) & (classes[:-1] == BLANK)]
-    again[:ORDER - 1] = False
-    classes = classes[~again]
-    grams = np.zeros(max(0, len(classes) - ORDER + 1), np.int32)
-    for i in range(ORDER):
-        grams = grams << CLASS_BITS | classes[i:len(classes) - ORDER + 1 + i]
-    return np.unique(grams, return_counts=True)
-
-
-def document_grams(docs: DataFrame, text_col: str, *keys: Column) -> DataFrame:
-    """The key columns with ``grams``, an array of (gram, times); empty for a null text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_grams(t or "") for t in batch.column("text").to_pylist()]
-            ends = pa.array(np.cumsum([0, *(len(g) for g, _ in found)]).astype(np.int32))
-            pairs = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate([part[i] for part in found]).astype(np.int32))
-                 for i in range(2)], ["gram", "times"])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(ends, pairs)],
-                [*batch.schema.names[:-1], "grams"])
-
-    rows = docs.select(*keys, F.col(text_col).alias("text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    return rows.mapInArrow(run, f"{kept}{', ' if kept else ''}"
-                                "grams array<struct<gram:int,times:int>>")
-
-
-def _mask(order: int) -> int:
-    return (1 << CLASS_BITS * order) - 1
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """What to take off n-grams seen once, twice, and more often."""
+def text_pieces(text: str) -> np.ndarray:
+    """Hashes of a text's pieces between a start and an end mark; empty without pieces."""
+    pieces = PIECE.findall(text)
+    if not pieces:
+        return np.zeros(0, np.uint64)
+    # Both marks are longer than any piece.
+    return np.fromiter(map(piece_hash, ["start", *pieces, "end of text"]), np.uint64,
+                       len(pieces) + 2)
+
+
+def pair_hashes(pieces: np.ndarray) -> np.ndarray:
+    return pieces[:-1] * np.uint64(0x9E3779B97F4A7C15) + pieces[1:]
+
+
+# Training --------------------------------------------------------------------------------
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [text_pieces(t) for t in batch.column(0).to_pylist()]
+        join = lambda parts: np.concatenate([np.zeros(0, np.uint64), *parts])
+        gram, first, times = np.unique(join(map(pair_hashes, texts)), return_index=True,
+                                       return_counts=True)
+        context, piece = (join(t[cut] for t in texts)[first].view(np.int64)
+                          for cut in (slice(None, -1), slice(1, None)))
+        yield pa.record_batch({"gram": gram.view(np.int64), "context": context, "piece": piece,
+                               "times": times})
+
+
+def _discounts(counts: DataFrame) -> Column:
+    """What to take off ``times``, by whether it is one, two, or more."""
     n = counts.agg(*(F.count_if(F.col("times") == i) for i in range(1, 5))).first()
-    if not all(n):
-        return [0.5, 0.75, 1.0]
-    share = n[0] / (n[0] + 2 * n[1])
-    return [min(float(i), max(0.0, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> DataFrame:
-    """``gram`` and ``log_p`` for every possible n-gram: the logarithm of the probability of
-    its last character class after the others. Without any text, all are equally likely."""
-    counts = settle(document_grams(trusted, text_col)
-                    .select(F.explode("grams").alias("g")).groupBy("g.gram")
-                    .agg(F.sum("g.times").alias("times")))
-    by_order = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        # Shorter n-grams count by how many different characters come before them.
-        by_order[order] = (by_order[order + 1]
-                           .groupBy(F.col("gram").bitwiseAND(_mask(order)).alias("gram"))
-                           .agg(F.count(F.lit(1)).alias("times")))
-    spark = trusted.sparkSession
-    model = spark.range(1).select(F.lit(0).alias("shorter"),
-                                  F.lit(2.0 ** -CLASS_BITS).alias("shorter_p"))
-    for order in range(1, ORDER + 1):
-        seen = by_order[order]
-        once, twice, more = _discounts(seen)
-        seen = seen.withColumn("off", F.when(F.col("times") == 1, once)
-                               .when(F.col("times") == 2, twice).otherwise(more))
-        context = F.shiftright("gram", CLASS_BITS)
-        contexts = seen.groupBy(context.alias("context")).agg(
-            F.sum("times").alias("all_times"), F.sum("off").alias("all_off"))
-        every = spark.range(1 << CLASS_BITS * order).select(F.col("id").cast("int").alias("gram"))
-        p = (F.coalesce((F.col("times") - F.col("off")) / F.col("all_times"), F.lit(0.0))
-             + F.coalesce(F.col("all_off") / F.col("all_times"), F.lit(1.0)) * F.col("shorter_p"))
-        model = (every.withColumns({"context": context,
-                                    "shorter": F.col("gram").bitwiseAND(_mask(order - 1))})
-                 .join(seen, "gram", "left").join(contexts, "context", "left")
-                 .join(model, "shorter").select(F.col("gram").alias("shorter"),
-                                                p.alias("shorter_p")))
-    return settle(model.select(F.col("shorter").alias("gram"), F.log("shorter_p").alias("log_p")))
-
-
-def perplexity(docs: DataFrame, model: DataFrame, id_col: str = "doc_id",
+    found = [0.5, 0.75, 1.0]
+    if all(n):
+        share = n[0] / (n[0] + 2 * n[1])
+        found = [min(float(i), max(0.1, i - (i + 1) * share * n[i] / n[i - 1]))
+                 for i in (1, 2, 3)]
+    return F.element_at(F.array(*map(F.lit, found)), F.least("times", F.lit(3)).cast("int"))
+
+
+def train(trusted: DataFrame, text_col: str = "text") -> Model:
+    """A model of all texts of ``trusted``. Without any text it has no weights."""
+    pairs = settle(trusted.where(F.col(text_col).isNotNull()).select(text_col)
+                   .mapInArrow(_count_pairs, "gram bigint, context bigint, piece bigint, times bigint")
+                   .groupBy("gram", "context", "piece").agg(F.sum("times").alias("times")))
+    # A piece alone counts by how many different pieces come before it.
+    pieces = settle(pairs.groupBy("piece").agg(F.count("times").alias("times"),
+                                               F.sum("times").alias("seen")))
+    off = _discounts(pieces)
+    kinds, total, all_off, length = pieces.agg(
+        F.count("times"), F.sum("times"), F.sum(off), F.sum("seen")).first()
+    total, length = total or 1, length or 1
+    unknown = (all_off or 1.0) / total / (kinds + 1)
+    pieces = pieces.select("piece", "seen", ((F.col("times") - off) / total + unknown).alias("p"))
+
+    off = _discounts(pairs)
+    contexts = settle(pairs.groupBy("context").agg(F.sum("times").alias("all_times"),
+                                                   F.sum(off).alias("all_off"))
+                      .withColumn("rest", F.col("all_off") / F.col("all_times")))
+    frequent = lambda seen: (seen >= FREQUENT_SHARE * length).alias("frequent")
+    lower = F.col("rest") * F.col("p")
+    of_pairs = pairs.join(contexts, "context").join(pieces, "piece").select(
+        "gram", F.log(((F.col("times") - off) / F.col("all_times") + lower) / lower)
+        .alias("weight"), frequent(F.col("times")))
+    # A piece's weight covers both its own probability and what it leaves for unseen pairs.
+    of_pieces = (pieces.join(contexts, F.col("piece") == F.col("context"), "full").select(
+        F.coalesce("piece", "context").alias("gram"),
+        (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0))
+         + F.coalesce(F.log("rest"), F.lit(0.0))).alias("weight"),
+        frequent(F.greatest("seen", "all_times"))))
+    return Model(settle(of_pairs.union(of_pieces)), float(np.log(unknown)))
+
+
+# Scoring ---------------------------------------------------------------------------------
+
+def _score_batches(batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights: np.ndarray
+                   ) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by its number of pieces, the sum of its frequent n-grams' weights,
+    and its other n-grams with their counts."""
+    for batch in batches:
+        pieces, known, rare = [], [], []
+        for text in batch.column(batch.num_columns - 1).to_pylist():
+            found = text_pieces(text or "")
+            pieces.append(max(0, len(found) - 1))
+            # The end mark stands before nothing, so its weight is that of its own probability.
+            gram, times = np.unique(np.r_[found, pair_hashes(found)].view(np.int64),
+                                    return_counts=True)
+            at = np.searchsorted(grams, gram)
+            hit = grams[np.minimum(at, len(grams) - 1)] == gram
+            known.append(float(weights[at[hit]] @ times[hit]))
+            rare.append((gram[~hit], times[~hit]))
+        ends = pa.array(np.cumsum([0, *(len(g) for g, _ in rare)]).astype(np.int32))
+        pairs = pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([r[0] for r in rare])),
+             pa.array(np.concatenate([r[1] for r in rare]).astype(np.int32))], ["gram", "times"])
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], pa.array(pieces, pa.int64()), pa.array(known, pa.float64()),
+             pa.ListArray.from_arrays(ends, pairs)],
+            [*batch.schema.names[:-1], "pieces", "known", "rare"])
+
+
+def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id",
                text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per row of ``docs``: ``id``, ``lang``, ``text_hash`` and ``perplexity``.
 
-    The perplexity is null for a null or empty text.
+    The perplexity is null for a null, empty or blank text.
     """
-    keyed = document_grams(
-        docs, text_col, F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-        F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("text_hash"))
-    # The model has 32**4 rows at every size of the corpus.
-    scored = (keyed.select("row", "id", "lang", "text_hash", F.explode_outer("grams").alias("g"))
-              .select("*", "g.gram").join(F.broadcast(model), "gram", "left"))
-    mean = F.sum(F.col("g.times") * F.col("log_p")) / F.sum("g.times")
-    return settle(scored.groupBy("row", "id", "lang", "text_hash")
-                  .agg(F.exp(-mean).alias("perplexity")).drop("row"))
+    frequent = model.weights.where("frequent").select("gram", "weight").toPandas()
+    frequent = frequent.sort_values("gram")
+    # Without a model, a gram that no text has stands in, so that there is one to look at.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.r_[frequent["gram"].to_numpy(np.int64), np.iinfo(np.int64).max],
+         np.r_[frequent["weight"].to_numpy(np.float64), 0.0]))
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("text_hash"),
+        F.col(text_col).alias("text"))
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
+    scored = settle(rows.mapInArrow(
+        lambda batches: _score_batches(batches, *shared.value),
+        f"{kept}, pieces bigint, known double, rare array<struct<gram:bigint,times:int>>"))
+    # Both sides grow with the corpus, so they meet in a shuffle at every size.
+    rare = (scored.select("row", F.explode("rare").alias("g")).select("row", "g.*")
+            .join(model.weights.where("not frequent").hint("merge"), "gram")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("more")))
+    log_p = F.col("known") + F.coalesce("more", F.lit(0.0)) + F.col("pieces") * model.unknown
+    mean = log_p / F.when(F.col("pieces") > 0, F.col("pieces"))
+    return settle(scored.drop("rare").join(rare.hint("merge"), "row", "left")
+                  .select("id", "lang", "text_hash", F.exp(-mean).alias("perplexity")))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
@@ -158,18 +186,19 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
              margin: float = MARGIN) -> DataFrame:
     """Perplexity of each document and whether it is ``kept``.
 
-    ``trusted_ids`` has the ids of trusted documents in its first column. Each language's
-    limit is ``margin`` times the ``quantile`` of its trusted documents; a language without
-    any takes the limit of all trusted documents together, and without those, everything is
-    kept. So are texts without characters, which a model cannot judge.
+    ``trusted_ids`` has the ids of trusted documents in its first column. Most of them train
+    the model. The others set each language's limit: ``margin`` times the ``quantile`` of
+    their perplexities. A language without any takes the limit of all of them together, and
+    without those, everything is kept. So are blank texts, which a model cannot judge.
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted")).distinct()
+    held_out = F.pmod(F.xxhash64("trusted"), F.lit(HELD_OUT)) == 0
     is_trusted = F.col(id_col) == F.col("trusted")
     # Trusted ids grow with the corpus, so texts and ids meet in a shuffle at every size.
     model = train(docs.select(id_col, text_col)
-                  .join(trusted.hint("merge"), is_trusted, "left_semi"), text_col)
+                  .join(trusted.where(~held_out).hint("merge"), is_trusted, "left_semi"), text_col)
     scored = perplexity(docs, model, id_col, text_col, lang_col)
-    known = scored.join(trusted, F.col("id") == F.col("trusted"), "left_semi")
+    known = scored.join(trusted.where(held_out), F.col("id") == F.col("trusted"), "left_semi")
     limit = (margin * F.percentile_approx("perplexity", quantile, 10000))
     # One row per language; the whole corpus has the row without one.
     limits = settle(known.groupBy(F.col("lang").alias("limit_lang")).agg(limit.alias("own_limit")))

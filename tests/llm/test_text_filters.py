@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallystar.llm import quality_model, quality_rules, secret_scan
 
@@ -71,12 +71,48 @@ def test_perplexity_filter(spark):
     assert left.columns == docs.columns and left.count() == len(rows) - 1
 
 
-def test_model_is_a_probability_and_prefers_seen_text(spark):
-    texts = spark.createDataFrame([("abcabcabc abc",), (None,)], "text string")
-    model = quality_model.train(texts)
-    sums = (model.groupBy(F.shiftright("gram", quality_model.CLASS_BITS))
-            .agg(F.sum(F.exp("log_p")).alias("total")).agg(F.min("total"), F.max("total")).first())
-    assert sums[0] == pytest.approx(1) and sums[1] == pytest.approx(1)
+def _plain_perplexity(trusted: list[str], text: str) -> float:
+    """The model's formula, worked out with dictionaries for one text."""
+    split = lambda t: ["<start>", *quality_model.PIECE.findall(t), "<end>"]
+    pairs = Counter(p for t in trusted if t.strip() for p in zip(split(t), split(t)[1:]))
+    alone = Counter(piece for _, piece in pairs)
+
+    def discounts(counts):
+        n = Counter(counts.values())
+        if not all(n[i] for i in range(1, 5)):
+            return [0.5, 0.75, 1.0]
+        share = n[1] / (n[1] + 2 * n[2])
+        return [max(0.1, i - (i + 1) * share * n[i + 1] / n[i]) for i in (1, 2, 3)]
+
+    off = lambda count, table: table[min(count, 3) - 1] if count else 0.0
+    low, high = discounts(alone), discounts(pairs)
+    left = sum(off(n, low) for n in alone.values()) / alone.total()
+
+    def p(context, piece):
+        lower = (alone[piece] - off(alone[piece], low)) / alone.total() + left / (len(alone) + 1)
+        after = [n for (c, _), n in pairs.items() if c == context]
+        if not after:
+            return lower
+        times = pairs[context, piece]
+        return (times - off(times, high) + sum(off(n, high) for n in after) * lower) / sum(after)
+
+    logs = [math.log(p(*pair)) for pair in zip(split(text), split(text)[1:])]
+    return math.exp(-sum(logs) / len(logs))
+
+
+@pytest.mark.parametrize("share", [quality_model.FREQUENT_SHARE, 0.02])
+def test_perplexity_equals_a_plain_model(spark, monkeypatch, share):
+    monkeypatch.setattr(quality_model, "FREQUENT_SHARE", share)
+    trusted = [PROSE, "the cat sat. the old cat sat by a house", "Rain, rain: 12 doors!\n", "  "]
+    texts = [*trusted[:3], "the dog and a zebra", "\u00e9t\u00e9 \U0001f511 \n", "the " * 500, "x"]
+    frame = lambda rows: spark.createDataFrame(
+        [(i, t, "en") for i, t in enumerate(rows)], "doc_id bigint, text string, lang string")
+    model = quality_model.train(frame([*trusted, None]))
+    found = {r.id: r.perplexity for r in
+             quality_model.perplexity(frame([*texts, "", " ", None]), model).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(_plain_perplexity(trusted, text))
+    assert [found[len(texts) + i] for i in range(3)] == [None] * 3
 
 
 def test_no_trusted_text_keeps_all(spark):
