@@ -28,8 +28,10 @@ from tallystar.llm.tables import read_table, settle
 
 PIECE = re.compile(r"[^\W\d_]{1,4}|\S|\n")
 # An n-gram is frequent if it makes up this share of trusted text or more, so there are at
-# most 65,536 frequent pairs and about as many frequent pieces, however large the corpus.
-FREQUENT_SHARE = 2.0 ** -16
+# most 2**20 frequent pairs and about as many frequent pieces, however large the corpus.
+FREQUENT_SHARE = 2.0 ** -20
+# A task counts the pairs of about this many pieces before it passes them on.
+COUNTED_TOGETHER = 4_000_000
 QUANTILE = 0.99
 # A document is rejected only if it is this many times as perplexing as the quantile, since
 # trusted text has documents of its own beyond any quantile.
@@ -67,16 +69,26 @@ def pair_hashes(pieces: np.ndarray) -> np.ndarray:
 
 # Training --------------------------------------------------------------------------------
 
+def _pair_counts(texts: list[np.ndarray]) -> pa.RecordBatch:
+    gram, first, times = np.unique(np.concatenate([pair_hashes(t) for t in texts]),
+                                   return_index=True, return_counts=True)
+    context, piece = (np.concatenate([t[cut] for t in texts])[first].view(np.int64)
+                      for cut in (slice(None, -1), slice(1, None)))
+    return pa.record_batch({"gram": gram.view(np.int64), "context": context, "piece": piece,
+                            "times": times})
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
-        texts = [text_pieces(t) for t in batch.column(0).to_pylist()]
-        join = lambda parts: np.concatenate([np.zeros(0, np.uint64), *parts])
-        gram, first, times = np.unique(join(map(pair_hashes, texts)), return_index=True,
-                                       return_counts=True)
-        context, piece = (join(t[cut] for t in texts)[first].view(np.int64)
-                          for cut in (slice(None, -1), slice(1, None)))
-        yield pa.record_batch({"gram": gram.view(np.int64), "context": context, "piece": piece,
-                               "times": times})
+        for text in batch.column(0).to_pylist():
+            held.append(text_pieces(text))
+            size += len(held[-1])
+            if size > COUNTED_TOGETHER:
+                yield _pair_counts(held)
+                held, size = [], 0
+    if held:
+        yield _pair_counts(held)
 
 
 def _discounts(counts: DataFrame) -> Column:
