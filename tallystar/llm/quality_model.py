@@ -1,6 +1,6 @@
 """Judge text by how well a language model of trusted text predicts it.
 
-The model is an interpolated modified Kneser-Ney model. It reads a text as pieces: up to four
+The model is an interpolated modified Kneser-Ney model. It reads a text as pieces: one or two
 letters of a word, or one other character. Even invented or rare words then share pieces with
 known ones, while the number of piece pairs goes on growing with the corpus.
 
@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from tallystar.llm.tables import read_table, settle
 
-PIECE = re.compile(r"[^\W\d_]{1,4}|\S|\n")
+PIECE = re.compile(r"[^\W\d_]{1,2}|\S|\n")
 # An n-gram is frequent if it makes up this share of trusted text or more, so there are at
 # most 2**20 frequent pairs and about as many frequent pieces, however large the corpus.
 FREQUENT_SHARE = 2.0 ** -20
