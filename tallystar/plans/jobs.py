@@ -16,7 +16,7 @@ from tallystar.operators import (
     approx, constraints, dimensions, facts, profile, reconcile, reports, trends,
 )
 from tallystar.operators.keys import assign_ids, max_id
-from tallystar.plans import loads
+from tallystar.plans import loads, revisions
 from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
 from tallystar.sources import exports, landing
@@ -323,6 +323,23 @@ def tag_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.tag_origin(wh, read_named(spark, tables_dir, "origin_names"))
 
 
+def merge_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register names, then correct, add and merge facts by the state feed's newest counts."""
+    wh = _warehouse(spark, tables_dir, "merge_feed_revisions")
+    state = read_named(spark, tables_dir, "state_name_counts")
+    loads.register_names(wh, state)
+    return revisions.merge_feed_revisions(wh, state)
+
+
+def name_dimension_history(spark: SparkSession, tables_dir: str,
+                           load_date: date = date(2025, 1, 1)) -> DataFrame:
+    """Register and tag names, keeping the version of each name that a new tag replaces."""
+    wh = _warehouse(spark, tables_dir, "name_dimension_history")
+    return revisions.load_names_with_history(
+        wh, read_named(spark, tables_dir, "state_name_counts"),
+        read_named(spark, tables_dir, "origin_names"), load_date)
+
+
 def upsert_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the seeded state members into the state dimension."""
     wh = _warehouse(spark, tables_dir, "upsert_dimension")
