@@ -148,45 +148,42 @@ FROM name_facts GROUP BY NameId, Date, GenderId
 """
 
 
-def backfill_candidates(national: DataFrame, name_dim: DataFrame, facts: DataFrame,
-                        mode: str = "uncovered") -> DataFrame:
+def backfill_balance(national: DataFrame, name_dim: DataFrame, facts: DataFrame) -> DataFrame:
+    """National total and loaded total of each national group open to backfill.
+
+    Groups that already hold an anonymized fact are left out, as they are never backfilled
+    again. ``loaded`` is null for a group without facts or with null counts only. The facts
+    of the feed's years are grouped once for both questions.
+    """
+    anonymized = F.coalesce(F.bool_or(F.col("StateId") == ANONYMIZED_STATE_ID), F.lit(False))
+    loaded = (facts_on(facts, feed_dates(national)).groupBy(*TOTAL_KEYS)
+              .agg(F.sum("Count").alias("loaded"), anonymized.alias("anonymized")))
+    return (national_totals(national, name_dim).join(loaded, TOTAL_KEYS, "left")
+            .where(~F.coalesce("anonymized", F.lit(False)))
+            .select(*TOTAL_KEYS, F.col("Count").alias("national"), "loaded"))
+
+
+def backfill_candidates(balance: DataFrame, mode: str = "uncovered") -> DataFrame:
     """National groups to append under the anonymized state, with their Count.
 
-    ``uncovered``: groups with no facts (or only null counts) get the national total.
-    ``residual``: partly covered groups also get the positive national remainder.
-    Groups that already hold an anonymized fact are never backfilled again. The result
-    carries ``loaded`` (the state total) so callers can report over-covered groups.
+    ``balance`` is what :func:`backfill_balance` gives. ``uncovered``: groups with no facts
+    (or only null counts) get the national total. ``residual``: partly covered groups also
+    get the positive national remainder.
     """
     if mode not in BACKFILL_MODES:
         raise ValueError(f"mode must be one of {BACKFILL_MODES}, not {mode!r}")
-    facts = facts_on(facts, feed_dates(national))
-    totals = national_totals(national, name_dim)
-    loaded = loaded_totals(facts).withColumnRenamed("Count", "loaded")
-    anonymized = facts.where(F.col("StateId") == ANONYMIZED_STATE_ID).select(*TOTAL_KEYS)
-    groups = (totals.join(loaded, TOTAL_KEYS, "left")
-              .join(anonymized, TOTAL_KEYS, "left_anti"))
-    if mode == "uncovered":
-        kept = groups.where(F.col("loaded").isNull())
-        count = F.col("Count")
-    else:
-        remainder = F.col("Count") - F.col("loaded")
-        kept = groups.where(F.col("loaded").isNull() | (remainder > 0))
-        count = F.when(F.col("loaded").isNull(), F.col("Count")).otherwise(remainder)
-    return kept.select("NameId", "Date", "GenderId",
-                       F.lit(ANONYMIZED_STATE_ID).cast("smallint").alias("StateId"),
-                       count.alias("Count"), "loaded")
-
-
-def overcovered_groups(national: DataFrame, name_dim: DataFrame, facts: DataFrame) -> DataFrame:
-    """National groups whose loaded state total exceeds the national total."""
-    facts = facts_on(facts, feed_dates(national))
-    totals = national_totals(national, name_dim)
-    loaded = loaded_totals(facts).withColumnRenamed("Count", "loaded")
-    anonymized = facts.where(F.col("StateId") == ANONYMIZED_STATE_ID).select(*TOTAL_KEYS)
-    return (totals.join(loaded, TOTAL_KEYS)
-            .join(anonymized, TOTAL_KEYS, "left_anti")
-            .where(F.col("Count") < F.col("loaded"))
-            .select(*TOTAL_KEYS, F.col("Count").alias("national"), "loaded"))
+    kept, count = F.col("loaded").isNull(), F.col("national")
+    if mode == "residual":
+        count = count - F.coalesce("loaded", F.lit(0))
+        kept = kept | (count > 0)
+    return balance.where(kept).select(
+        "NameId", "Date", "GenderId", F.lit(ANONYMIZED_STATE_ID).cast("smallint").alias("StateId"),
+        count.alias("Count"))
+
+
+def overcovered_groups(balance: DataFrame) -> DataFrame:
+    """Groups of a balance whose loaded total exceeds the national one."""
+    return balance.where("national < loaded")
 
 
 def feed_version_diff(state: DataFrame, star: Star) -> DataFrame:

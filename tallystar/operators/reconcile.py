@@ -8,7 +8,7 @@ rows to one partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.columns import ratio, sum_or_zero
@@ -25,10 +25,7 @@ RARE_BELOW = 250
 
 def coarsen_grain(state: DataFrame, keys: list[str] = GRAIN, measure: str = "Count") -> DataFrame:
     """Sum the detailed feed up to ``keys``; rows with a null key are left out."""
-    complete = state
-    for k in keys:
-        complete = complete.where(F.col(k).isNotNull())
-    return complete.groupBy(*keys).agg(sum_or_zero(measure).alias(measure))
+    return state.dropna(subset=keys).groupBy(*keys).agg(sum_or_zero(measure).alias(measure))
 
 
 COARSEN_GRAIN_SQL = """
@@ -39,9 +36,13 @@ GROUP BY Name, Year, Gender
 """
 
 
-def with_share(df: DataFrame, measure: str = "Count", name: str = "ProportionCount") -> DataFrame:
-    """Adds ``measure`` / (sum of all non-null ``measure``); null for a null or a 0 total."""
-    total = df.agg(F.sum(measure)).scalar()
+def with_share(df: DataFrame, measure: str = "Count", name: str = "ProportionCount",
+               whole: DataFrame | None = None) -> DataFrame:
+    """Adds ``measure`` / (sum of all non-null ``measure``); null for a null or a 0 total.
+
+    The sum is taken over ``whole`` if given, such as the rows that ``df`` was grouped from.
+    """
+    total = (df if whole is None else whole).agg(F.sum(measure)).scalar()
     return df.withColumn(name, ratio(measure, total))
 
 
@@ -59,7 +60,8 @@ FROM national_name_counts
 
 def reconcile(state: DataFrame, national: DataFrame) -> DataFrame:
     """Compare the feeds by share of their own totals at national grain."""
-    fine = with_share(coarsen_grain(state), name="ProportionCount_state") \
+    fine = with_share(coarsen_grain(state), name="ProportionCount_state",
+                      whole=state.dropna(subset=GRAIN)) \
         .withColumnRenamed("Count", "Count_state")
     coarse = with_share(national.select(*GRAIN, "Count"), name="ProportionCount_national") \
         .withColumnRenamed("Count", "Count_national")
@@ -124,17 +126,21 @@ FILTER_RARE_SQL = f"SELECT * FROM ({RECONCILE_FEEDS_SQL}) r WHERE Count_national
 
 
 def reconciliation_series(reconciled: DataFrame) -> DataFrame:
-    """Points of the three plots: all rows, popular rows and rare rows."""
-    def series(df: DataFrame, label: str, x, y) -> DataFrame:
-        return (df.select(F.lit(label).alias("series"), *GRAIN,
-                          x.cast("double").alias("x"), y.cast("double").alias("y"))
-                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    share_n, share_s = F.col("ProportionCount_national"), F.col("ProportionCount_state")
-    return (series(reconciled, "all", share_n, share_s)
-            .unionByName(series(filter_popular(reconciled), "popular",
-                                F.col("ProportionCountRelDiffPercentage"),
-                                F.col("Count_national")))
-            .unionByName(series(filter_rare(reconciled), "rare", share_n, share_s)))
+    """Points of the three plots (all, popular and rare rows), from one pass over the rows."""
+    def point(label: str, x: str, y: str, among: Column) -> Column:
+        return F.when(among & F.col(x).isNotNull() & F.col(y).isNotNull(), F.struct(
+            F.lit(label).alias("series"), F.col(x).cast("double").alias("x"),
+            F.col(y).cast("double").alias("y")))
+
+    national = F.col("Count_national")
+    shares = ("ProportionCount_national", "ProportionCount_state")
+    points = F.array_compact(F.array(
+        point("all", *shares, F.lit(True)),
+        point("popular", "ProportionCountRelDiffPercentage", "Count_national",
+              national > POPULAR_ABOVE),
+        point("rare", *shares, national < RARE_BELOW)))
+    return (reconciled.select(*GRAIN, F.explode(points).alias("point"))
+            .select("point.series", *GRAIN, "point.x", "point.y"))
 
 
 RECONCILIATION_SERIES_SQL = f"""

@@ -302,9 +302,9 @@ def year_over_year_growth(facts: DataFrame) -> DataFrame:
     per_year = (facts.where(F.col("Date").isNotNull())
                 .groupBy(date_year("Date").alias("Year"))
                 .agg(sum_or_zero("Count").alias("births")))
-    previous = per_year.select((F.col("Year") + 1).alias("Year"),
-                               F.col("births").alias("prev_births"))
-    return (per_year.join(previous, "Year", "left")
+    # One row per calendar year, so one task orders them all.
+    earlier = Window.orderBy("Year").rangeBetween(-1, -1)
+    return (per_year.withColumn("prev_births", F.first("births").over(earlier))
             .select("Year", "births", "prev_births",
                     (ratio("births", "prev_births") - 1).alias("growth")))
 

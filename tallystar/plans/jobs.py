@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import (
     approx, constraints, dimensions, facts, profile, reconcile, reports, trends,
+    validation,
 )
 from tallystar.operators.keys import assign_ids, max_id
-from tallystar.plans import loads, revisions
+from tallystar.plans import deliveries, loads, revisions
 from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
 from tallystar.sources import exports, landing
@@ -183,6 +184,16 @@ def name_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.name_moving_average(read_named(spark, tables_dir, "national_name_counts"))
 
 
+def validate_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the three feeds that break a rule; counts per feed and rule are written too."""
+    root = scratch_path(spark, "validate_feeds")
+    broken = _materialize(spark, validation.broken_rows(
+        read_feeds(spark, tables_dir), read_named(spark, tables_dir, "gender_dim"),
+        read_named(spark, tables_dir, "state_dim")), f"{root}/broken")
+    validation.rows_per_rule(broken).write.parquet(f"{root}/rows_per_rule")
+    return broken
+
+
 # Reconciliation of the two feeds ------------------------------------------------------
 
 def _reconciled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +243,9 @@ def top_discrepancies_popular(spark: SparkSession, tables_dir: str) -> DataFrame
 def drill_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows of both feeds behind the ten largest discrepancies."""
     state, national = _feeds(spark, tables_dir)
-    keys = reconcile.top_discrepancies(reconcile.reconcile(state, national))
+    # Ten keys, stored so that both feeds are filtered by them without reconciling again.
+    keys = _materialize(spark, reconcile.top_discrepancies(reconcile.reconcile(state, national))
+                        .select(*reconcile.GRAIN), f"{scratch_path(spark, 'drill_back')}/keys")
     return reconcile.drill_back(state, national, keys)
 
 
@@ -376,6 +389,16 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_warehouse(wh, read_feeds(spark, tables_dir))
 
 
+def load_landed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first warehouse from landed files: facts with the labels of their dimensions."""
+    wh = loads.create_star(Warehouse(spark, scratch_path(spark, "load_landed_deliveries")),
+                           read_named(spark, tables_dir, "gender_dim"),
+                           read_named(spark, tables_dir, "state_dim"))
+    view = deliveries.load_deliveries(wh, *_landing(spark, tables_dir),
+                                      read_named(spark, tables_dir, "origin_names"))
+    return view.select("Name", "Origin", "Gender", "State", "Date", "Count")
+
+
 # Landing zone -------------------------------------------------------------------------
 
 def _landing(spark: SparkSession, tables_dir: str):

@@ -34,15 +34,18 @@ def _with_reason(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("reason", T.StringType())])
 
 
+BALANCE = T.StructType([
+    T.StructField("NameId", T.LongType()), T.StructField("Date", T.DateType()),
+    T.StructField("GenderId", T.ShortType()), T.StructField("national", T.LongType()),
+    T.StructField("loaded", T.LongType())])
+
 STAGING_SCHEMAS = {
     **{f"raw_{entity}": schema for entity, schema in STAGED.items()},
     "rejects_StateNames": _with_reason(STATE_FEED),
     "rejects_NationalNames": _with_reason(NATIONAL_FEED),
     "rejects_state_load": _with_reason(STATE_FEED),
-    "backfill_overcovered": T.StructType([
-        T.StructField("NameId", T.LongType()), T.StructField("Date", T.DateType()),
-        T.StructField("GenderId", T.ShortType()), T.StructField("national", T.LongType()),
-        T.StructField("loaded", T.LongType())]),
+    "backfill_balance": BALANCE,
+    "backfill_overcovered": BALANCE,
 }
 
 
@@ -69,12 +72,16 @@ def star_of(warehouse: Warehouse) -> Star:
 
 # Seeding ---------------------------------------------------------------------------------
 
-def create_star(warehouse: Warehouse) -> Warehouse:
-    """Start an empty star: seeded gender and state dimensions, no names, no facts."""
+def create_star(warehouse: Warehouse, genders: DataFrame | None = None,
+                states: DataFrame | None = None) -> Warehouse:
+    """Start an empty star: gender and state dimensions, no names, no facts.
+
+    The dimensions are seeded from the built-in members unless tables are given.
+    """
     spark = warehouse.spark
     prepare(warehouse)
-    warehouse.replace("gender_dim", gender_seed(spark))
-    warehouse.replace("state_dim", state_seed(spark))
+    warehouse.replace("gender_dim", gender_seed(spark) if genders is None else genders)
+    warehouse.replace("state_dim", state_seed(spark) if states is None else states)
     for table in ("name_dim", "name_facts"):
         warehouse.replace(table, spark.createDataFrame([], warehouse.schemas[table]))
     return warehouse
@@ -141,10 +148,12 @@ def backfill_national_facts(warehouse: Warehouse, national_rows: DataFrame,
                             mode: str = "uncovered") -> DataFrame:
     """Append national totals under the anonymized state for groups the facts miss."""
     star = star_of(warehouse)
+    balance = facts.backfill_balance(national_rows, star.name_dim, star.name_facts)
     if mode == "residual":
-        warehouse.replace("backfill_overcovered", facts.overcovered_groups(
-            national_rows, star.name_dim, star.name_facts))
-    candidates = facts.backfill_candidates(national_rows, star.name_dim, star.name_facts, mode)
+        # Stored, as both the new facts and the report of over-covered groups come from it.
+        balance = warehouse.replace("backfill_balance", balance)
+        warehouse.replace("backfill_overcovered", facts.overcovered_groups(balance))
+    candidates = facts.backfill_candidates(balance, mode)
     return _append_facts(warehouse, candidates.withColumn("SourceId", F.lit(0).cast("bigint")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir, duck
-from tallystar.operators import profile, reconcile
+from tallystar.operators import profile, reconcile, validation
 from tallystar.plans import jobs
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     (jobs.name_moving_average, profile.NAME_MOVING_AVERAGE_SQL),
     (jobs.gender_share_by_year, profile.GENDER_SHARE_BY_YEAR_SQL),
     (jobs.name_spread_by_state, profile.NAME_SPREAD_BY_STATE_SQL),
+    (jobs.validate_feeds, validation.VALIDATE_FEEDS_SQL),
     (jobs.coarsen_grain, reconcile.COARSEN_GRAIN_SQL),
     (jobs.share_of_total, reconcile.SHARE_OF_TOTAL_SQL),
     (jobs.reconcile_feeds, reconcile.RECONCILE_FEEDS_SQL),
