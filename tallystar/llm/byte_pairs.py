@@ -24,9 +24,10 @@ from tallystar.llm.split_machine import class_ranges, class_table, piece_starts
 from tallystar.llm.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Texts are encoded in groups of about this many characters, and so many pieces are
-# remembered by a task, which bounds its memory; neither changes a result.
-GROUP_CHARACTERS = 2_000_000
+# Texts are passed on after so many rows and encoded in groups of about so many characters,
+# and so many pieces are remembered by a task. This bounds its memory; none changes a result.
+ROWS_TOGETHER = 512
+GROUP_CHARACTERS = 500_000
 REMEMBERED_PIECES = 500_000
 SHORT_PIECE = 100  # bytes; longer pieces are merged with a heap
 
@@ -132,12 +133,19 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_TOGETHER):
+            yield batch.slice(at, ROWS_TOGETHER)
+
+
 def _encode_batches(batches: Iterator[pa.RecordBatch], shared: Broadcast
                     ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Each batch with the ids of its second column's texts."""
     ranks, ranges = shared.value
     classes, pieces = class_table(ranges), _Pieces(ranks)
-    for batch in batches:
+    for batch in _parts(batches):
         yield batch, [ids for group in _groups(batch.column(1).to_pylist())
                       for ids in encode_texts(group, pieces, classes)]
 
@@ -199,7 +207,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [None if ids is None else
                      b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                      for ids in batch.column(ids_col).to_pylist()]
