@@ -77,3 +77,14 @@ def test_passages_exact_edited_and_absent(spark):
     assert found[2].other_id == 1 and found[2].similarity == 1
     assert (found[3].start_word, found[3].end_word) == (7, 67) and found[3].similarity == 59 / 60
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_two_passages_with_own_words_between_are_both_found(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    head, foot = words(50), words(50)
+    docs = spark.createDataFrame([(i, " ".join(head + words(30) + foot)) for i in (1, 2)],
+                                 "doc_id bigint, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.other_start, r.other_end, r.similarity)
+            for r in found} == {(2, 0, 50, 0, 50, 1.0), (2, 80, 130, 80, 130, 1.0)}
