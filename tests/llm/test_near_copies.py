@@ -88,3 +88,11 @@ def test_two_passages_with_own_words_between_are_both_found(spark):
     found = passages.repeated_passages(docs).collect()
     assert {(r.doc_id, r.start_word, r.end_word, r.other_start, r.other_end, r.similarity)
             for r in found} == {(2, 0, 50, 0, 50, 1.0), (2, 80, 130, 80, 130, 1.0)}
+
+
+def test_a_chain_goes_on_from_the_nearer_run_if_the_better_one_is_out_of_reach():
+    # 200 shared words, 100 others, then 60 shared words with one more in the middle of one copy.
+    at = np.r_[0:196, 300:326, 331:357]
+    other = np.r_[0:196, 300:326, 330:356]
+    found = passages.chains(at, other)
+    assert [[run[0] for run in chain] for chain in found] == [[0], [300, 331]]
