@@ -92,7 +92,25 @@ def test_two_passages_with_own_words_between_are_both_found(spark):
 
 def test_a_chain_goes_on_from_the_nearer_run_if_the_better_one_is_out_of_reach():
     # 200 shared words, 100 others, then 60 shared words with one more in the middle of one copy.
-    at = np.r_[0:196, 300:326, 331:357]
-    other = np.r_[0:196, 300:326, 330:356]
+    seeds = lambda start, end: np.arange(start, end - passages.SEED_WORDS + 1)
+    at = np.r_[seeds(0, 200), seeds(300, 330), seeds(331, 361)]
+    other = np.r_[seeds(0, 200), seeds(300, 330), seeds(330, 360)]
     found = passages.chains(at, other)
     assert [[run[0] for run in chain] for chain in found] == [[0], [300, 331]]
+
+
+def test_evenly_edited_passages_are_found(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rows, want = [], set()
+    for every in (5, 6, 7, 10, 20):  # similarities of 0.8 to 0.95
+        for size in (50, 60, 200):
+            passage = words(size)
+            edited = [f"new{i}" if i % every == every // 2 else w for i, w in enumerate(passage)]
+            i = 2 * len(want)
+            rows += [(i, words(40) + passage + words(30)), (i + 1, words(70) + edited + words(9))]
+            want.add((i + 1, i))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == want
+    assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in found)
