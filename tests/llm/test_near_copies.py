@@ -114,3 +114,15 @@ def test_evenly_edited_passages_are_found(spark):
     found = passages.repeated_passages(docs).collect()
     assert {(r.doc_id, r.other_id) for r in found} == want
     assert all(r.similarity >= 0.8 and r.end_word - r.start_word >= 50 for r in found)
+
+
+def test_a_passage_meets_a_document_that_holds_it_whole(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(80)
+    rows = [(1, passage[:40] + words(60)), (2, words(60) + passage[40:]),
+            (3, words(10) + passage + words(10)), (4, words(30) + passage)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.start_word, r.end_word, r.other_id, r.other_start, r.other_end)
+            for r in found] == [(4, 30, 110, 3, 10, 90)]
