@@ -1,8 +1,9 @@
 """Judge text by how well a language model of trusted text predicts it.
 
-The model is an interpolated modified Kneser-Ney model. It reads a text as pieces: one or two
-letters of a word, or one other character. Even invented or rare words then share pieces with
-known ones, while the number of piece pairs goes on growing with the corpus.
+The model is an interpolated modified Kneser-Ney model. It reads a text as pieces: words, or
+single characters that are no letters. Pairs of words go on growing with the corpus, and they
+tell whether words stand in a likely order. A word never seen is as likely as its spelling is,
+by a model of the same kind over pairs of letters; an alphabet bounds that one's size.
 
 The logarithm of a pair's probability is split into weights, one for each n-gram that a text
 holds, so that a text's score is a plain sum over its n-grams. The pairs and pieces that make
@@ -14,19 +15,23 @@ of trusted text in its language.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallystar.llm.tables import read_table, settle
 
-PIECE = re.compile(r"[^\W\d_]{1,2}|\S|\n")
+PIECE = re.compile(r"[^\W\d_]+|\S|\n")
+# Marks around a sequence of pieces; no piece is blank or empty.
+START, END = " ", ""
+PAIR_FACTOR = 0x9E3779B97F4A7C15
 # An n-gram is frequent if it makes up this share of trusted text or more, so there are at
 # most 2**20 frequent pairs and about as many frequent pieces, however large the corpus.
 FREQUENT_SHARE = 2.0 ** -20
@@ -42,10 +47,11 @@ HELD_OUT = 4
 
 class Model(NamedTuple):
     """``weights`` has columns gram, weight and frequent; ``unknown`` is the logarithm of the
-    probability of a piece never seen."""
+    probability of a piece never seen, which its spelling shares out further."""
 
     weights: DataFrame
     unknown: float
+    spelling: Broadcast | None = None
 
 
 @lru_cache(1 << 18)
@@ -53,37 +59,60 @@ def piece_hash(piece: str) -> int:
     return xxh64_intdigest(piece)
 
 
-def text_pieces(text: str) -> np.ndarray:
-    """Hashes of a text's pieces between a start and an end mark; empty without pieces."""
-    pieces = PIECE.findall(text)
-    if not pieces:
-        return np.zeros(0, np.uint64)
-    # Both marks are longer than any piece.
-    return np.fromiter(map(piece_hash, ["start", *pieces, "end of text"]), np.uint64,
-                       len(pieces) + 2)
+def sequence_hashes(pieces: Iterable[str]) -> np.ndarray:
+    """Hashes of pieces between a start and an end mark."""
+    return np.array([piece_hash(piece) for piece in (START, *pieces, END)], np.uint64)
 
 
 def pair_hashes(pieces: np.ndarray) -> np.ndarray:
-    return pieces[:-1] * np.uint64(0x9E3779B97F4A7C15) + pieces[1:]
+    return pieces[:-1] * np.uint64(PAIR_FACTOR) + pieces[1:]
+
+
+class Speller:
+    """Logarithms of the probabilities of words by their letters."""
+
+    def __init__(self, grams: np.ndarray, weights: np.ndarray, unknown: float):
+        self.weights = dict(zip(grams.view(np.uint64).tolist(), weights.tolist()))
+        self.unknown = unknown
+        self.word = lru_cache(1 << 18)(self._word)
+
+    def _word(self, word: str) -> float:
+        found = [piece_hash(START), *map(piece_hash, word), piece_hash(END)]
+        pairs = (a * PAIR_FACTOR + b & (1 << 64) - 1 for a, b in zip(found, found[1:]))
+        return (sum(self.weights.get(gram, 0.0) for gram in (*found, *pairs))
+                + self.unknown * (len(found) - 1))
+
+    def __call__(self, pieces: list[str]) -> np.ndarray:
+        """One number for each piece and one for the end mark."""
+        return np.array([*map(self.word, pieces), self.word(END)])
 
 
 # Training --------------------------------------------------------------------------------
 
-def _pair_counts(texts: list[np.ndarray]) -> pa.RecordBatch:
-    gram, first, times = np.unique(np.concatenate([pair_hashes(t) for t in texts]),
+def _pair_counts(texts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    gram, first, times = np.unique(np.concatenate([pair_hashes(t) for t, _ in texts]),
                                    return_index=True, return_counts=True)
-    context, piece = (np.concatenate([t[cut] for t in texts])[first].view(np.int64)
+    context, piece = (np.concatenate([t[cut] for t, _ in texts])[first].view(np.int64)
                       for cut in (slice(None, -1), slice(1, None)))
     return pa.record_batch({"gram": gram.view(np.int64), "context": context, "piece": piece,
+                            "spelled": np.concatenate([s for _, s in texts])[first],
                             "times": times})
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], spelling: tuple | None
+                 ) -> Iterator[pa.RecordBatch]:
+    """Pairs of pieces in texts; without a spelling model, of letters in each text's words."""
+    speller = Speller(*spelling) if spelling else None
     held, size = [], 0
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            held.append(text_pieces(text))
-            size += len(held[-1])
+        for text in batch.column(0):
+            pieces = PIECE.findall(text.as_py())
+            if speller:
+                found = [(sequence_hashes(pieces), speller(pieces))] if pieces else []
+            else:
+                found = [(sequence_hashes(word), np.zeros(len(word) + 1)) for word in set(pieces)]
+            held += found
+            size += sum(len(hashes) for hashes, _ in found)
             if size > COUNTED_TOGETHER:
                 yield _pair_counts(held)
                 held, size = [], 0
@@ -104,18 +133,33 @@ def _discounts(counts: DataFrame) -> Column:
 
 def train(trusted: DataFrame, text_col: str = "text") -> Model:
     """A model of all texts of ``trusted``. Without any text it has no weights."""
-    pairs = settle(trusted.where(F.col(text_col).isNotNull()).select(text_col)
-                   .mapInArrow(_count_pairs, "gram bigint, context bigint, piece bigint, times bigint")
-                   .groupBy("gram", "context", "piece").agg(F.sum("times").alias("times")))
+    texts = trusted.where(F.col(text_col).isNotNull()).select(text_col)
+    letters = _fit(texts, None)
+    known = letters.weights.select("gram", "weight").toPandas()
+    spelling = trusted.sparkSession.sparkContext.broadcast(
+        (known["gram"].to_numpy(np.int64), known["weight"].to_numpy(np.float64), letters.unknown))
+    return _fit(texts, spelling)
+
+
+def _fit(texts: DataFrame, spelling: Broadcast | None) -> Model:
+    pairs = settle(texts.mapInArrow(
+        lambda batches: _count_pairs(batches, spelling and spelling.value),
+        "gram bigint, context bigint, piece bigint, spelled double, times bigint")
+        .groupBy("gram", "context", "piece")
+        .agg(F.sum("times").alias("times"), F.first("spelled").alias("spelled")))
     # A piece alone counts by how many different pieces come before it.
-    pieces = settle(pairs.groupBy("piece").agg(F.count("times").alias("times"),
-                                               F.sum("times").alias("seen")))
+    pieces = settle(pairs.groupBy("piece").agg(
+        F.count("times").alias("times"), F.sum("times").alias("seen"),
+        F.first("spelled").alias("spelled")))
+    pairs = pairs.drop("spelled")
     off = _discounts(pieces)
     kinds, total, all_off, length = pieces.agg(
         F.count("times"), F.sum("times"), F.sum(off), F.sum("seen")).first()
     total, length = total or 1, length or 1
-    unknown = (all_off or 1.0) / total / (kinds + 1)
-    pieces = pieces.select("piece", "seen", ((F.col("times") - off) / total + unknown).alias("p"))
+    # Letters never seen share their probability evenly, words by their spelling.
+    unknown = (all_off or 1.0) / total / (1 if spelling else kinds + 1)
+    pieces = pieces.select("piece", "seen", "spelled", (
+        (F.col("times") - off) / total + unknown * F.exp("spelled")).alias("p"))
 
     off = _discounts(pairs)
     contexts = settle(pairs.groupBy("context").agg(F.sum("times").alias("all_times"),
@@ -129,29 +173,32 @@ def train(trusted: DataFrame, text_col: str = "text") -> Model:
     # A piece's weight covers both its own probability and what it leaves for unseen pairs.
     of_pieces = (pieces.join(contexts, F.col("piece") == F.col("context"), "full").select(
         F.coalesce("piece", "context").alias("gram"),
-        (F.coalesce(F.log(F.col("p") / unknown), F.lit(0.0))
+        (F.coalesce(F.log("p") - F.col("spelled") - float(np.log(unknown)), F.lit(0.0))
          + F.coalesce(F.log("rest"), F.lit(0.0))).alias("weight"),
         frequent(F.greatest("seen", "all_times"))))
-    return Model(settle(of_pairs.union(of_pieces)), float(np.log(unknown)))
+    return Model(settle(of_pairs.union(of_pieces)), float(np.log(unknown)), spelling)
 
 
 # Scoring ---------------------------------------------------------------------------------
 
-def _score_batches(batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights: np.ndarray
-                   ) -> Iterator[pa.RecordBatch]:
-    """Replaces each text by its number of pieces, the sum of its frequent n-grams' weights,
-    and its other n-grams with their counts."""
+def _score_batches(batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights: np.ndarray,
+                   spelling: tuple) -> Iterator[pa.RecordBatch]:
+    """Replaces each text by its number of pieces, the sum of its spelling and its frequent
+    n-grams' weights, and its other n-grams with their counts."""
+    speller = Speller(*spelling)
     for batch in batches:
         pieces, known, rare = [], [], []
         for text in batch.column(batch.num_columns - 1).to_pylist():
-            found = text_pieces(text or "")
+            words = PIECE.findall(text or "")
+            found = sequence_hashes(words) if words else np.zeros(0, np.uint64)
             pieces.append(max(0, len(found) - 1))
             # The end mark stands before nothing, so its weight is that of its own probability.
             gram, times = np.unique(np.r_[found, pair_hashes(found)].view(np.int64),
                                     return_counts=True)
             at = np.searchsorted(grams, gram)
             hit = grams[np.minimum(at, len(grams) - 1)] == gram
-            known.append(float(weights[at[hit]] @ times[hit]))
+            known.append(float(weights[at[hit]] @ times[hit])
+                         + (float(speller(words).sum()) if words else 0.0))
             rare.append((gram[~hit], times[~hit]))
         ends = pa.array(np.cumsum([0, *(len(g) for g, _ in rare)]).astype(np.int32))
         pairs = pa.StructArray.from_arrays(
@@ -175,13 +222,14 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(
         (np.r_[frequent["gram"].to_numpy(np.int64), np.iinfo(np.int64).max],
          np.r_[frequent["weight"].to_numpy(np.float64), 0.0]))
+    spelling = model.spelling
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("text_hash"),
         F.col(text_col).alias("text"))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
     scored = settle(rows.mapInArrow(
-        lambda batches: _score_batches(batches, *shared.value),
+        lambda batches: _score_batches(batches, *shared.value, spelling.value),
         f"{kept}, pieces bigint, known double, rare array<struct<gram:bigint,times:int>>"))
     # Both sides grow with the corpus, so they meet in a shuffle at every size.
     rare = (scored.select("row", F.explode("rare").alias("g")).select("row", "g.*")

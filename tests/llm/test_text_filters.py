@@ -73,9 +73,18 @@ def test_perplexity_filter(spark):
 
 def _plain_perplexity(trusted: list[str], text: str) -> float:
     """The model's formula, worked out with dictionaries for one text."""
-    split = lambda t: ["<start>", *quality_model.PIECE.findall(t), "<end>"]
-    pairs = Counter(p for t in trusted if t.strip() for p in zip(split(t), split(t)[1:]))
+    split = quality_model.PIECE.findall
+    letters = _plain_model([list(w) for t in trusted for w in set(split(t))], None)
+    words = _plain_model([split(t) for t in trusted if t.strip()], lambda w: math.exp(letters(w)))
+    return math.exp(-words(split(text)) / (len(split(text)) + 1))
+
+
+def _plain_model(sequences, spelled):
+    """A function for the logarithm of a sequence's probability."""
+    marked = lambda pieces: ["<start>", *pieces, ""]
+    pairs = Counter(p for s in sequences for p in zip(marked(s), marked(s)[1:]))
     alone = Counter(piece for _, piece in pairs)
+    spelled = spelled or (lambda piece: 1 / (len(alone) + 1))
 
     def discounts(counts):
         n = Counter(counts.values())
@@ -89,15 +98,14 @@ def _plain_perplexity(trusted: list[str], text: str) -> float:
     left = sum(off(n, low) for n in alone.values()) / alone.total()
 
     def p(context, piece):
-        lower = (alone[piece] - off(alone[piece], low)) / alone.total() + left / (len(alone) + 1)
+        lower = (alone[piece] - off(alone[piece], low)) / alone.total() + left * spelled(piece)
         after = [n for (c, _), n in pairs.items() if c == context]
         if not after:
             return lower
         times = pairs[context, piece]
         return (times - off(times, high) + sum(off(n, high) for n in after) * lower) / sum(after)
 
-    logs = [math.log(p(*pair)) for pair in zip(split(text), split(text)[1:])]
-    return math.exp(-sum(logs) / len(logs))
+    return lambda s: sum(math.log(p(*pair)) for pair in zip(marked(s), marked(s)[1:]))
 
 
 @pytest.mark.parametrize("share", [quality_model.FREQUENT_SHARE, 0.02])
@@ -169,3 +177,15 @@ def test_redaction_keeps_everything_else(spark):
     texts = {r.doc_id: r.text for r in rows}
     assert texts[1] == 'réf "[SECRET]=" x'.replace("=", "") and texts[6] == "key [SECRET] end"
     assert texts[7] is None and texts[9] == "\U0001f511 [SECRET]" and texts[3] == LEAKS[3]
+
+
+def test_known_words_out_of_order_are_perplexing(spark):
+    # Made-up sentences; the last texts have the same words, scrambled or one word repeated.
+    text = "the small river runs past the old mill and turns its wheel all day long"
+    rows = [text, " ".join(sorted(text.split())), "river " * 15]
+    frame = lambda texts: spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)],
+                                                "doc_id bigint, text string, lang string")
+    model = quality_model.train(frame([text] * 5))
+    good, *bad = [r.perplexity for r in
+                  quality_model.perplexity(frame(rows), model).orderBy("id").collect()]
+    assert min(bad) > 3 * good
