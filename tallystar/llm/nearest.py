@@ -19,7 +19,7 @@ from tallystar.llm.tables import read_table, settle
 
 TOP = 5
 SCALE = 256
-# A component beyond this bound counts as the bound, so that scores fit 64 bits.
+# Integers beyond this bound are refused, so that scores fit 64 bits.
 LARGEST = 1 << 24
 BLOCK_ROWS = 16384
 QUERY_ROWS = 1024
@@ -134,14 +134,20 @@ def _search_cell(block: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataF
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Whole vectors as integers floor(256 x); others, and rows without an id, are left out."""
+    """Whole vectors as integers floor(256 x); others, and rows without an id, are left out.
+
+    A component whose integer is beyond ``LARGEST`` raises an error when the rows are computed.
+    """
     whole = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x)
                      & (F.abs(x) < float("inf")))
-    integer = lambda x: F.greatest(F.lit(-float(LARGEST)), F.least(
-        F.lit(float(LARGEST)), F.lit(float(SCALE)) * x.cast("double")))
+    scaled = lambda x: F.floor(F.lit(float(SCALE)) * x.cast("double"))
+    integer = lambda x: F.when(
+        scaled(x).between(-LARGEST, LARGEST), scaled(x).cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("component too large for exact scores: "),
+                               x.cast("string"))).cast("int"))
     return (vectors.where(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull() & whole)
             .select(F.col(id_col).cast("bigint").alias("id"),
-                    F.transform(vector_col, lambda x: F.floor(integer(x)).cast("int")).alias("v")))
+                    F.transform(vector_col, integer).alias("v")))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:

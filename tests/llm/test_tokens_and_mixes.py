@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -85,6 +86,14 @@ def test_search_equals_sorting_all_scores(spark):
     assert nearest.nearest(index.limit(0), index).count() == 0
 
 
+def test_components_too_large_for_exact_scores_are_refused(spark):
+    frame = lambda x: spark.createDataFrame([(1, [x, -x])], "vec_id bigint, embedding array<double>")
+    assert nearest.quantised(frame(65536.0), "vec_id", "embedding").first().v == [1 << 24, -(1 << 24)]
+    for large in (65537.0, 1e300, -1e300):
+        with pytest.raises(Exception, match="too large for exact scores"):
+            nearest.quantised(frame(large), "vec_id", "embedding").collect()
+
+
 def test_chats_keep_only_the_longest_snapshot(spark):
     # Made-up conversations.
     turns = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>"), ("assistant", None)]
