@@ -131,54 +131,48 @@ def linked_sets(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndar
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     _, token, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-    # Two sets that are near share one of the rarest members of each, so sets that are not
-    # even joined by such members need no comparison.
+    # Two sets that are near share one of the rarest members of each, so only sets that share
+    # such a member are compared.
     order = np.lexsort((token, seen[token], owner))
     place = np.arange(len(owner)) - np.repeat(bounds[:-1], sizes)
     rare = order[place < np.repeat(sizes - -(-percent * sizes // 100) + 1, sizes)]
     rare = rare[seen[token[rare]] > 1]
-    label, before = np.arange(len(sizes)), None
-    while before is None or (label != before).any():
-        before = label.copy()
-        least = np.full(len(seen), len(sizes))
-        np.minimum.at(least, token[rare], label[owner[rare]])
-        np.minimum.at(label, owner[rare], least[token[rare]])
-        label = label[label]
-    links = [np.zeros((2, 0), np.int64)]
-    by_label = np.argsort(label, kind="stable")
-    cuts = np.flatnonzero(np.diff(label[by_label])) + 1
-    mark = np.zeros(len(seen), bool)
-    for group in np.split(by_label, cuts):
-        if len(group) > 1:
-            links += _flood(group, token, bounds, sizes, mark, percent)
+    of_set = np.searchsorted(owner[rare], np.arange(len(sizes) + 1))
+    holders = rare[np.argsort(token[rare], kind="stable")]
+    of_token = np.searchsorted(token[holders], np.arange(len(seen) + 1))
+    holders = owner[holders]
+
+    left, waiting = np.arange(len(sizes)), np.ones(len(sizes), bool)
+    mark, links = np.zeros(len(seen), bool), [np.zeros((2, 0), np.int64)]
+    for first in range(len(sizes)):
+        front = [first] if waiting[first] else []
+        waiting[first] = False
+        while front:
+            at = front.pop()
+            own = token[rare[of_set[at]:of_set[at + 1]]]
+            if (of_token[own + 1] - of_token[own]).sum() < len(left):
+                near = np.unique(_ranges(holders, of_token[own], of_token[own + 1]))
+            else:
+                near = left = left[waiting[left]]
+            near = near[waiting[near]]
+            if not len(near):
+                continue
+            own, length = token[bounds[at]:bounds[at + 1]], sizes[near]
+            mark[own] = True
+            common = np.add.reduceat(mark[_ranges(token, bounds[near], bounds[near + 1])],
+                                     np.cumsum(length) - length, dtype=np.int64)
+            mark[own] = False
+            near = near[100 * common >= percent * (len(own) + length - common)]
+            waiting[near] = False
+            front.extend(near.tolist())
+            links.append(np.stack([np.full(len(near), at), near]))
     return np.concatenate(links, axis=1)
 
 
-def _flood(left: np.ndarray, token: np.ndarray, bounds: np.ndarray, sizes: np.ndarray,
-           mark: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Links from each set found to those of ``left`` near it that were not found before."""
-    links, front = [], []
-    while len(left):
-        if not front:
-            front, left = [left[0]], left[1:]
-            members = None
-        at = front.pop()
-        if not len(left):
-            break
-        if members is None:
-            length = sizes[left]
-            first = np.cumsum(length) - length
-            members = token[np.arange(length.sum()) + np.repeat(bounds[left] - first, length)]
-        own = token[bounds[at]:bounds[at + 1]]
-        mark[own] = True
-        common = np.add.reduceat(mark[members], first, dtype=np.int64)
-        mark[own] = False
-        near = 100 * common >= percent * (len(own) + length - common)
-        if near.any():
-            links.append(np.stack([np.full(near.sum(), at), left[near]]))
-            front.extend(left[near])
-            left, members = left[~near], None
-    return links
+def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``values[start:end]`` of each start and end, one after the other."""
+    length = ends - starts
+    return values[np.arange(length.sum()) + np.repeat(starts - np.cumsum(length) + length, length)]
 
 
 def _compare(spread: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
