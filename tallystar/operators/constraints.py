@@ -84,6 +84,28 @@ def violations(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_rules(table: str, star: Star | None = None, above: int | None = None
+                ) -> dict[str, F.Column]:
+    """Conditions that no row written to ``table`` may meet, by rule.
+
+    They look at one row at a time, so a write can count them as its rows pass. ``above`` is
+    the table's highest id so far. Facts are held against the ids of the gender and state
+    dimensions of ``star``, which are seeded with a few dozen members.
+    """
+    rules = {"id_not_null": F.col("Id").isNull()}
+    if above is not None:
+        rules["id_unique"] = F.col("Id") <= above
+    for (limited, column), _ in MAX_LENGTHS.items():
+        if limited == table:
+            rules[f"{column.lower()}_length"] = _too_long(column, table)
+    if table == "name_facts" and star is not None:
+        for column, dim, rule in (("GenderId", star.gender_dim, "fk_gender"),
+                                  ("StateId", star.state_dim, "fk_state")):
+            known = [row.Id for row in dim.select("Id").distinct().collect() if row.Id is not None]
+            rules[rule] = F.col(column).isNotNull() & ~F.col(column).isin(known)
+    return rules
+
+
 def check(spark: SparkSession, star: Star) -> None:
     """Raise when any rule is violated; the message lists the counts."""
     bad = [r for r in violations(star).collect() if r.violations]

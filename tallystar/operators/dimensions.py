@@ -17,9 +17,13 @@ from tallystar.operators.keys import assign_ids, write_with_ids
 from tallystar.sources.tables import NAME_DIM, ORIGIN_DEFAULT, ORIGIN_LABEL
 
 
-def new_members(candidates: DataFrame, dim: DataFrame, key: str = "Name") -> DataFrame:
-    """Distinct non-null ``key`` values of ``candidates`` that equal no ``dim`` value."""
+def new_members(candidates: DataFrame, dim: DataFrame, key: str = "Name",
+                longest: int | None = None) -> DataFrame:
+    """Distinct non-null ``key`` values of ``candidates`` that equal no ``dim`` value and have
+    at most ``longest`` characters."""
     names = candidates.where(F.col(key).isNotNull()).select(key).distinct()
+    if longest is not None:
+        names = names.where(F.char_length(key) <= longest)
     return names.join(dim.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 

@@ -72,6 +72,23 @@ def _assign(rows: DataFrame, start: int | Column, order: list[str | Column], id_
             .drop("_pos", "_part", "_offset"))
 
 
+def reserve_ids(rows: DataFrame, start: int, order: list[str], tasks: int | None = None,
+                id_col: str = "Id") -> DataFrame:
+    """Adds distinct ids above ``start`` without storing or counting the rows first.
+
+    The rows are spread over ``tasks`` by ``order`` (the session's number of shuffle
+    partitions by default), and each task draws from a range of its own: every
+    ``tasks``-th number from its own place on. A repeated task draws the same numbers. Ids
+    have gaps where tasks have different numbers of rows.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id()
+    task = F.shiftright(position, _ROW_BITS)
+    place = position.bitwiseAND((1 << _ROW_BITS) - 1)
+    return spread.withColumn(id_col, F.lit(start + 1).cast("bigint") + place * tasks + task)
+
+
 def max_id(df: DataFrame, column: str = "Id") -> int:
     """Highest id of ``df`` (0 when empty); a single number comes back to the driver."""
     value = df.agg(F.max(column)).first()[0]

@@ -327,7 +327,8 @@ def register_national_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After the state names, add national-only names; return the new members."""
     wh = _warehouse(spark, tables_dir, "register_national_names")
     loads.register_names(wh, read_named(spark, tables_dir, "state_name_counts"))
-    return loads.register_names(wh, read_named(spark, tables_dir, "national_name_counts"))
+    return loads.register_names(wh, read_named(spark, tables_dir, "national_name_counts"),
+                                longest=None)
 
 
 def tag_origin(spark: SparkSession, tables_dir: str) -> DataFrame:

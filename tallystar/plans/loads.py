@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.operators import dimensions, facts
-from tallystar.operators.keys import write_with_ids
+from tallystar.operators import constraints, dimensions, facts
+from tallystar.operators.keys import reserve_ids
 from tallystar.plans.warehouse import Warehouse
 from tallystar.sources.tables import (
-    NAME_FACTS, NATIONAL_FEED, ORIGIN_LABEL, ORIGIN_LIST, STATE_FEED, STATE_SEED, Feeds, Star,
+    MAX_LENGTHS, NAME_FACTS, NATIONAL_FEED, ORIGIN_LABEL, ORIGIN_LIST, STATE_FEED, STATE_SEED, Feeds, Star,
     gender_seed, state_seed,
 )
 
@@ -44,6 +44,7 @@ STAGING_SCHEMAS = {
     "rejects_StateNames": _with_reason(STATE_FEED),
     "rejects_NationalNames": _with_reason(NATIONAL_FEED),
     "rejects_state_load": _with_reason(STATE_FEED),
+    "rejects_names": T.StructType([T.StructField("Name", T.StringType())]),
     "backfill_balance": BALANCE,
     "backfill_overcovered": BALANCE,
 }
@@ -117,21 +118,38 @@ def drop_staging(warehouse: Warehouse) -> None:
 
 # Names -----------------------------------------------------------------------------------
 
-def register_names(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Append the loadable rows' unseen names to the name dimension; return the new rows."""
-    dim = warehouse.read("name_dim")
-    new = dimensions.new_members(facts.loadable(rows), dim)
-    return dimensions.write_new_members(new, warehouse.highest_id("name_dim"),
-                                        lambda keyed: warehouse.append("name_dim", keyed))
+LONGEST_NAME = MAX_LENGTHS["name_dim", "Name"]
+
+
+def register_names(warehouse: Warehouse, rows: DataFrame, longest: int | None = LONGEST_NAME,
+                   tag: str | None = None) -> DataFrame:
+    """Append the loadable rows' unseen names to the name dimension; return the new rows.
+
+    Names of more than ``longest`` characters are written to the table ``rejects_names``
+    instead; they get no id, so their counts become no facts.
+    """
+    named = facts.loadable(rows)
+    highest = warehouse.highest_id("name_dim")
+    rules = constraints.write_rules("name_dim", above=highest)
+    if longest is None:
+        del rules["name_length"]
+    else:
+        warehouse.replace("rejects_names", named.where(F.char_length("Name") > longest)
+                          .select("Name").distinct())
+    new = dimensions.new_members(named, warehouse.read("name_dim"), longest=longest)
+    return dimensions.write_new_members(
+        new, highest, lambda keyed: warehouse.append("name_dim", keyed, tag, rules))
 
 
 # Facts -----------------------------------------------------------------------------------
 
-def _append_facts(warehouse: Warehouse, candidates: DataFrame) -> DataFrame:
+def append_facts(warehouse: Warehouse, candidates: DataFrame, tag: str | None = None) -> DataFrame:
+    """Give ``candidates`` ids, write them once, and count them only if they keep the rules."""
     start = warehouse.highest_id("name_facts")
-    columns = [f.name for f in NAME_FACTS.fields]
-    return write_with_ids(candidates, start, facts.FACT_ID_ORDER,
-                          lambda keyed: warehouse.append("name_facts", keyed.select(columns)))
+    keyed = reserve_ids(candidates, start, facts.FACT_ID_ORDER)
+    rules = constraints.write_rules("name_facts", star_of(warehouse), start)
+    return warehouse.append("name_facts", keyed.select([f.name for f in NAME_FACTS.fields]), tag,
+                            rules)
 
 
 def load_state_facts(warehouse: Warehouse, state_rows: DataFrame,
@@ -141,7 +159,7 @@ def load_state_facts(warehouse: Warehouse, state_rows: DataFrame,
     warehouse.replace("rejects_state_load", facts.state_rejects(state_rows, star))
     resolved = facts.resolve_state_rows(state_rows, star)
     fresh = facts.guard_new(resolved, star.name_facts, guard, facts.feed_dates(state_rows))
-    return _append_facts(warehouse, fresh)
+    return append_facts(warehouse, fresh)
 
 
 def backfill_national_facts(warehouse: Warehouse, national_rows: DataFrame,
@@ -154,7 +172,7 @@ def backfill_national_facts(warehouse: Warehouse, national_rows: DataFrame,
         balance = warehouse.replace("backfill_balance", balance)
         warehouse.replace("backfill_overcovered", facts.overcovered_groups(balance))
     candidates = facts.backfill_candidates(balance, mode)
-    return _append_facts(warehouse, candidates.withColumn("SourceId", F.lit(0).cast("bigint")))
+    return append_facts(warehouse, candidates.withColumn("SourceId", F.lit(0).cast("bigint")))
 
 
 def tag_origin(warehouse: Warehouse, listed: DataFrame) -> DataFrame:
@@ -220,7 +238,7 @@ _NEW_STATE_NAMES = """
 SELECT (SELECT coalesce(max(Id), 0) FROM name_dim) + row_number() OVER (ORDER BY Name) AS Id,
        Name, 'unknown' AS Origin
 FROM (SELECT DISTINCT Name FROM state_name_counts s
-      WHERE Name IS NOT NULL AND Year IS NOT NULL
+      WHERE Name IS NOT NULL AND Year IS NOT NULL AND length(Name) <= 255
         AND NOT EXISTS (SELECT 1 FROM name_dim d WHERE d.Name = s.Name))
 """
 

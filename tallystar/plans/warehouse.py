@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.operators.keys import max_id
 from tallystar.sources.tables import SCHEMAS, conform
@@ -27,6 +28,15 @@ SUCCESS = "_SUCCESS"
 PART_PREFIX = "part="
 
 
+class BrokenRules(ValueError):
+    """Rows to be written break rules of their table; ``counts`` has the rows per rule."""
+
+    def __init__(self, table: str, counts: dict[str, int]):
+        listed = ", ".join(f"{rule}={count}" for rule, count in counts.items())
+        super().__init__(f"{table} was not changed, as new rows break its rules: {listed}")
+        self.counts = counts
+
+
 class Warehouse:
     """Tables of one warehouse under ``root``; ``base`` maps tables to starting paths."""
 
@@ -153,12 +163,15 @@ class Warehouse:
             finally:
                 stored.close()
         highest = max_id(self.read_part(table, path))
-        out = fs.create(note, True)
+        self._note_highest(note, highest)
+        return highest
+
+    def _note_highest(self, note, highest: int) -> None:
+        out = note.getFileSystem(self._conf).create(note, True)
         try:
             out.writeLong(highest)
         finally:
             out.close()
-        return highest
 
     # Writing ------------------------------------------------------------------------------
 
@@ -174,29 +187,49 @@ class Warehouse:
                 return path
         return None
 
-    def _write(self, table: str, df: DataFrame, kind: str, tag: str | None = None) -> str:
+    def _write(self, table: str, df: DataFrame, kind: str, tag: str | None = None,
+               rules: dict[str, Column] | None = None) -> str:
         path = self._next_part(table, kind, tag)
         schema = self.schemas.get(table)
         data = conform(df, schema) if schema is not None else df
-        writer = data.write.mode("errorifexists")
+        if rules:
+            passed = Observation()
+            data = data.observe(passed, F.max("Id").alias("highest"), *(
+                F.count_if(broken).alias(rule) for rule, broken in rules.items()))
+        # A part with rules to keep is marked as complete only after its rows were judged.
+        writer = data.write.mode("errorifexists").option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", str(not rules).lower())
         partition_by = self.partitioning.get(table)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._created.add(table)
+        if rules:
+            counts = dict(passed.get)
+            self._note_highest(self._Path(f"{path}/_highest_id"), counts.pop("highest") or 0)
+            broken = {rule: count for rule, count in counts.items() if count}
+            if broken:
+                raise BrokenRules(table, broken)
+            fs, done = self._fs(f"{path}/{SUCCESS}")
+            fs.create(done, True).close()
         return path
 
-    def append(self, table: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, table: str, df: DataFrame, tag: str | None = None,
+               rules: dict[str, Column] | None = None) -> DataFrame:
         """Append ``df`` as a new part and return that part, read back.
 
         With a ``tag`` (such as a stream's batch id) the append happens once: when a
         committed part with that tag exists, it is returned instead of writing again.
+
+        ``rules`` are conditions that no row may meet. They are counted while the rows are
+        written; if any row breaks one, the part never counts and :class:`BrokenRules` is
+        raised.
         """
         if tag is not None:
             done = self.committed_tag(table, tag)
             if done is not None:
                 return self.read_part(table, done)
-        return self.read_part(table, self._write(table, df, "append", tag))
+        return self.read_part(table, self._write(table, df, "append", tag, rules))
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as a snapshot that supersedes earlier content; return it read back."""

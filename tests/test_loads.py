@@ -16,11 +16,7 @@ CASES = [
     (jobs.stage_national_feed, loads.STAGE_NATIONAL_FEED_SQL),
     (jobs.stage_origin_list, loads.STAGE_ORIGIN_LIST_SQL),
     (jobs.load_name_dimension, loads.LOAD_NAME_DIMENSION_SQL),
-    (jobs.load_state_facts, loads.LOAD_STATE_FACTS_SQL),
-    (jobs.resume_interrupted_load, loads.RESUME_INTERRUPTED_LOAD_SQL),
     (jobs.state_feed_rejects, loads.STATE_FEED_REJECTS_SQL),
-    (jobs.backfill_national_facts, loads.BACKFILL_NATIONAL_FACTS_SQL),
-    (jobs.backfill_national_residual, loads.BACKFILL_NATIONAL_RESIDUAL_SQL),
     (jobs.register_national_names, loads.REGISTER_NATIONAL_NAMES_SQL),
     (jobs.surrogate_keys, loads.SURROGATE_KEYS_SQL),
     (jobs.tag_origin, loads.TAG_ORIGIN_SQL),
@@ -30,6 +26,25 @@ CASES = [
     (jobs.origin_list_coverage, dimensions.ORIGIN_LIST_COVERAGE_SQL),
 ]
 
+# Their ids may be any new ones.
+FACT_CASES = [
+    (jobs.load_state_facts, loads.LOAD_STATE_FACTS_SQL),
+    (jobs.resume_interrupted_load, loads.RESUME_INTERRUPTED_LOAD_SQL),
+    (jobs.backfill_national_facts, loads.BACKFILL_NATIONAL_FACTS_SQL),
+    (jobs.backfill_national_residual, loads.BACKFILL_NATIONAL_RESIDUAL_SQL),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", FACT_CASES, ids=[c[0].__name__ for c in FACT_CASES])
+def test_new_facts_match_sql_and_have_new_ids(spark, dataset, job, sql):
+    tables = data_dir(dataset)
+    added = job(spark, tables)
+    assert_same_rows(added.drop("Id"), duck(tables), f"SELECT * EXCLUDE (Id) FROM ({sql})")
+    ids = [row.Id for row in added.select("Id").collect()]
+    highest = spark.read.parquet(f"{tables}/name_facts.parquet").agg({"Id": "max"}).first()[0]
+    assert len(set(ids)) == len(ids) and min(ids) > highest
+
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -91,11 +106,12 @@ def test_resume_twice_adds_nothing_the_second_time(spark):
                                  jobs.top_discrepancies])
 def test_results_do_not_depend_on_partitioning(spark, job):
     tables = data_dir("odd")
-    wide = sorted(job(spark, tables).collect())
+    ids = ["Id"] if "facts" in job.__name__ else []
+    wide = sorted(job(spark, tables).drop(*ids).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        narrow = sorted(job(spark, tables).collect())
+        narrow = sorted(job(spark, tables).drop(*ids).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -11,7 +11,7 @@ from tallystar.plans import jobs
 READ_ONLY = [
     "star_view", "slice_star", "births_over_time", "births_by_state", "births_by_state_year",
     "origin_births_by_year", "trending_names", "top_names_by_state_year", "name_rank_history",
-    "year_over_year_growth", "anonymized_share_by_year", "feed_profile", "distinct_values",
+    "anonymized_share_by_year", "feed_profile", "distinct_values",
     "null_counts", "yearly_totals", "duplicate_feed_rows", "repeated_feed_keys",
     "state_name_diversity", "regional_concentration", "suppression_gap_by_year",
     "name_lifecycle", "name_peak_year", "unisex_names", "new_names_per_year",
@@ -22,8 +22,9 @@ READ_ONLY = [
     "constraint_violations", "origin_list_coverage", "approx_distinct_names_by_state_year",
     "approx_count_quantiles", "approx_heavy_hitters", "file_checksums", "manifest_changes",
 ]
-# Top-k results are a handful of rows; numbering them needs one partition.
-BOUNDED_SINGLE_PARTITION = {"top_discrepancies", "top_discrepancies_popular", "drill_back"}
+# Top-k results and yearly totals are a handful of rows; ordering them needs one partition.
+BOUNDED_SINGLE_PARTITION = {"top_discrepancies", "top_discrepancies_popular", "drill_back",
+                            "year_over_year_growth"}
 PYTHON_OPERATORS = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 
