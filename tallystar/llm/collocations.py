@@ -92,9 +92,9 @@ def _pair_filter(pairs: DataFrame) -> np.ndarray:
             yield pa.record_batch({"slot": slot, "bits": (np.uint64(1) << bit).view(np.int64)})
 
     marks = (pairs.select("w1", "w2").mapInArrow(run, "slot bigint, bits bigint")
-             .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas())
+             .groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow())
     found = np.zeros(FILTER_WORDS, np.uint64)
-    found[marks["slot"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64).view(np.uint64)
+    found[marks["slot"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
     return found
 
 
@@ -168,10 +168,8 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     short = settle(rows.mapInArrow(
         _short_counts, "w1 bigint, w2 bigint, times bigint, lang string, word binary")
-        .groupBy("w1", "w2", F.when(F.col("w1") == 0, F.col("lang")).alias("whole"))
-        .agg(F.sum("times").alias("times"), F.first("lang").alias("lang"),
-             F.first("word").cast("string").alias("text"))
-        .where(F.col("times") >= min_count))
+        .groupBy("w1", "w2", "lang", F.col("word").cast("string").alias("text"))
+        .agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
     totals = short.where("w1 = 0").select("lang", F.col("times").alias("n"))
     single = short.where("w1 <> 0 and w2 = 0")
     marks = docs.sparkSession.sparkContext.broadcast(
