@@ -29,8 +29,10 @@ MIN_PERCENT = 85
 # With 32 bands of 8 bins, a pair at 85 % is missed once in 27,000 times.
 BANDS, BAND_BINS = 32, 8
 BINS = BANDS * BAND_BINS
-# Shingles that one task compares at a time, about.
+# A group with more shingles than this is compared in several tasks.
 COMPARED_TOGETHER = 4_000_000
+# Small groups are dealt to tasks with about this many shingles each.
+PACKED_TOGETHER = 250_000
 # Documents of a large group that all its tasks have, about.
 SHARED_MEMBERS = 16
 
@@ -212,7 +214,7 @@ def confirmed_links(classes: DataFrame, docs: DataFrame, shingle_words: int = SH
     members = settle(members.join(groups, "root").withColumn("blocks", blocks).drop("total"))
     total = members.agg(F.sum("size")).first()[0] or 0
     # Small groups share a task; documents of different groups do not disturb each other.
-    together = F.pmod(F.xxhash64("root"), F.lit(total // COMPARED_TOGETHER + 1))
+    together = F.pmod(F.xxhash64("root"), F.lit(total // PACKED_TOGETHER + 1))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cell = lambda root, i, j: F.struct(root.cast("bigint").alias("root"), i.cast("int").alias("i"),
                                        j.cast("int").alias("j"))
