@@ -35,6 +35,9 @@ PAIR_FACTOR = 0x9E3779B97F4A7C15
 # An n-gram is frequent if it makes up this share of trusted text or more, so there are at
 # most 2**20 frequent pairs and about as many frequent pieces, however large the corpus.
 FREQUENT_SHARE = 2.0 ** -20
+# The model's other n-grams are marked in this many 64-bit numbers, so that n-grams it lacks,
+# which add nothing to a score, are not moved. Those that share a mark only cost time.
+KNOWN_WORDS = 1 << 20
 # A task counts the pairs of about this many pieces before it passes them on.
 COUNTED_TOGETHER = 4_000_000
 QUANTILE = 0.99
@@ -54,14 +57,22 @@ class Model(NamedTuple):
     spelling: Broadcast | None = None
 
 
-@lru_cache(1 << 18)
-def piece_hash(piece: str) -> int:
-    return xxh64_intdigest(piece)
+class PieceHashes(dict):
+    """Hashes of pieces, each worked out once as long as few are kept."""
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= 1 << 18:
+            self.clear()
+        found = self[piece] = xxh64_intdigest(piece)
+        return found
+
+
+HASHES = PieceHashes()
 
 
 def sequence_hashes(pieces: Iterable[str]) -> np.ndarray:
     """Hashes of pieces between a start and an end mark."""
-    return np.array([piece_hash(piece) for piece in (START, *pieces, END)], np.uint64)
+    return np.array([HASHES[piece] for piece in (START, *pieces, END)], np.uint64)
 
 
 def pair_hashes(pieces: np.ndarray) -> np.ndarray:
@@ -77,7 +88,7 @@ class Speller:
         self.word = lru_cache(1 << 18)(self._word)
 
     def _word(self, word: str) -> float:
-        found = [piece_hash(START), *map(piece_hash, word), piece_hash(END)]
+        found = [HASHES[piece] for piece in (START, *word, END)]
         pairs = (a * PAIR_FACTOR + b & (1 << 64) - 1 for a, b in zip(found, found[1:]))
         return (sum(self.weights.get(gram, 0.0) for gram in (*found, *pairs))
                 + self.unknown * (len(found) - 1))
@@ -181,8 +192,17 @@ def _fit(texts: DataFrame, spelling: Broadcast | None) -> Model:
 
 # Scoring ---------------------------------------------------------------------------------
 
+def _known_marks(weights: DataFrame) -> np.ndarray:
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 58) as int))")
+    marks = (weights.groupBy(F.pmod("gram", F.lit(KNOWN_WORDS)).alias("at"))
+             .agg(F.bit_or(bit).alias("bits")).toArrow())
+    known = np.zeros(KNOWN_WORDS, np.uint64)
+    known[marks["at"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    return known
+
+
 def _score_batches(batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights: np.ndarray,
-                   spelling: tuple) -> Iterator[pa.RecordBatch]:
+                   marks: np.ndarray, spelling: tuple) -> Iterator[pa.RecordBatch]:
     """Replaces each text by its number of pieces, the sum of its spelling and its frequent
     n-grams' weights, and its other n-grams with their counts."""
     speller = Speller(*spelling)
@@ -199,7 +219,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], grams: np.ndarray, weights
             hit = grams[np.minimum(at, len(grams) - 1)] == gram
             known.append(float(weights[at[hit]] @ times[hit])
                          + (float(speller(words).sum()) if words else 0.0))
-            rare.append((gram[~hit], times[~hit]))
+            marked = marks[gram % KNOWN_WORDS] >> (gram.view(np.uint64) >> np.uint64(58))
+            left = ~hit & (marked & np.uint64(1)).astype(bool)
+            rare.append((gram[left], times[left]))
         ends = pa.array(np.cumsum([0, *(len(g) for g, _ in rare)]).astype(np.int32))
         pairs = pa.StructArray.from_arrays(
             [pa.array(np.concatenate([r[0] for r in rare])),
@@ -221,7 +243,8 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id",
     # Without a model, a gram that no text has stands in, so that there is one to look at.
     shared = docs.sparkSession.sparkContext.broadcast(
         (np.r_[frequent["gram"].to_numpy(np.int64), np.iinfo(np.int64).max],
-         np.r_[frequent["weight"].to_numpy(np.float64), 0.0]))
+         np.r_[frequent["weight"].to_numpy(np.float64), 0.0],
+         _known_marks(model.weights.where("not frequent"))))
     spelling = model.spelling
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -254,9 +277,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted")).distinct()
     held_out = F.pmod(F.xxhash64("trusted"), F.lit(HELD_OUT)) == 0
     is_trusted = F.col(id_col) == F.col("trusted")
-    # Trusted ids grow with the corpus, so texts and ids meet in a shuffle at every size.
+    # Spark sends the ids to the texts while they are small, and shuffles both beyond that.
     model = train(docs.select(id_col, text_col)
-                  .join(trusted.where(~held_out).hint("merge"), is_trusted, "left_semi"), text_col)
+                  .join(trusted.where(~held_out), is_trusted, "left_semi"), text_col)
     scored = perplexity(docs, model, id_col, text_col, lang_col)
     known = scored.join(trusted.where(held_out), F.col("id") == F.col("trusted"), "left_semi")
     limit = (margin * F.percentile_approx("perplexity", quantile, 10000))
