@@ -296,9 +296,12 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
               text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows that :func:`classify` rejects; all columns are kept."""
+    # Longer than any column of the caller's, so that no name clashes.
+    unused = "_" * (1 + max(map(len, docs.columns)))
     rejected = (classify(docs, trusted_ids, id_col, text_col, lang_col).where(~F.col("kept"))
-                .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = (F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")))
+                .select(F.struct(F.col(id_col).alias("id"), "text_hash").alias(unused)).distinct())
+    same = (F.col(id_col).eqNullSafe(F.col(unused)["id"])
+            & (F.xxhash64(text_col) == F.col(unused)["text_hash"]))
     return docs.join(rejected, same, "left_anti")
 
 

@@ -8,6 +8,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallystar.llm import quality_model, quality_rules, secret_scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +69,7 @@ def test_perplexity_filter(spark):
     result = {r.doc_id: r for r in quality_model.classify(docs, trusted).collect()}
     assert {i for i, r in result.items() if not r["kept"]} == {100}
     assert result[101].perplexity is None and result[102].perplexity is None
+    docs = docs.withColumns({"_id": F.lit(1), "_hash": F.lit(2)})
     left = quality_model.keep_good(docs, trusted)
     assert left.columns == docs.columns and left.count() == len(rows) - 1
 
