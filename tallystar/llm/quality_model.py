@@ -26,12 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallystar.llm.tables import read_table, settle
+from tallystar.llm.tables import Workspace, read_table, settle
 
 PIECE = re.compile(r"[^\W\d_]+|\S|\n")
 # Marks around a sequence of pieces; no piece is blank or empty.
 START, END = " ", ""
-PAIR_FACTOR = 0x9E3779B97F4A7C15
 # An n-gram is frequent if it makes up this share of trusted text or more, so there are at
 # most 2**20 frequent pairs and about as many frequent pieces, however large the corpus.
 FREQUENT_SHARE = 2.0 ** -20
@@ -76,7 +75,14 @@ def sequence_hashes(pieces: Iterable[str]) -> np.ndarray:
 
 
 def pair_hashes(pieces: np.ndarray) -> np.ndarray:
-    return pieces[:-1] * np.uint64(PAIR_FACTOR) + pieces[1:]
+    """A pair's hash is that of its first piece, turned by a bit, combined with the second's."""
+    first = pieces[:-1]
+    return (first << np.uint64(1) | first >> np.uint64(63)) ^ pieces[1:]
+
+
+def _pair_hash(context: str, piece: str) -> Column:
+    turned = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
+    return turned.bitwiseXOR(F.col(piece))
 
 
 class Speller:
@@ -89,7 +95,7 @@ class Speller:
 
     def _word(self, word: str) -> float:
         found = [HASHES[piece] for piece in (START, *word, END)]
-        pairs = (a * PAIR_FACTOR + b & (1 << 64) - 1 for a, b in zip(found, found[1:]))
+        pairs = ((a << 1 & (1 << 64) - 1 | a >> 63) ^ b for a, b in zip(found, found[1:]))
         return (sum(self.weights.get(gram, 0.0) for gram in (*found, *pairs))
                 + self.unknown * (len(found) - 1))
 
@@ -100,14 +106,20 @@ class Speller:
 
 # Training --------------------------------------------------------------------------------
 
-def _pair_counts(texts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    gram, first, times = np.unique(np.concatenate([pair_hashes(t) for t, _ in texts]),
-                                   return_index=True, return_counts=True)
+def _pair_counts(texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Pairs with their counts, then each piece once, without a context, with its spelling."""
+    _, first, times = np.unique(np.concatenate([pair_hashes(t) for t, _ in texts]),
+                                return_index=True, return_counts=True)
     context, piece = (np.concatenate([t[cut] for t, _ in texts])[first].view(np.int64)
                       for cut in (slice(None, -1), slice(1, None)))
-    return pa.record_batch({"gram": gram.view(np.int64), "context": context, "piece": piece,
-                            "spelled": np.concatenate([s for _, s in texts])[first],
-                            "times": times})
+    # Rows with equal contexts side by side compress well.
+    order = np.argsort(context)
+    yield pa.record_batch({"context": context[order], "piece": piece[order],
+                           "spelled": pa.nulls(len(order), pa.float64()), "times": times[order]})
+    alone, at = np.unique(piece, return_index=True)
+    yield pa.record_batch({"context": pa.nulls(len(at), pa.int64()), "piece": alone,
+                           "spelled": np.concatenate([s for _, s in texts])[first[at]],
+                           "times": np.zeros(len(at), np.int64)})
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], spelling: tuple | None
@@ -125,10 +137,10 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], spelling: tuple | None
             held += found
             size += sum(len(hashes) for hashes, _ in found)
             if size > COUNTED_TOGETHER:
-                yield _pair_counts(held)
+                yield from _pair_counts(held)
                 held, size = [], 0
     if held:
-        yield _pair_counts(held)
+        yield from _pair_counts(held)
 
 
 def _discounts(counts: DataFrame) -> Column:
@@ -142,27 +154,39 @@ def _discounts(counts: DataFrame) -> Column:
     return F.element_at(F.array(*map(F.lit, found)), F.least("times", F.lit(3)).cast("int"))
 
 
-def train(trusted: DataFrame, text_col: str = "text") -> Model:
-    """A model of all texts of ``trusted``. Without any text it has no weights."""
+def train(trusted: DataFrame, text_col: str = "text", work: Workspace | None = None) -> Model:
+    """A model of all texts of ``trusted``. Without any text it has no weights.
+
+    The weights are stored in ``work``, or in a folder of their own that stays.
+    """
+    spark = trusted.sparkSession
     texts = trusted.where(F.col(text_col).isNotNull()).select(text_col)
-    letters = _fit(texts, None)
-    known = letters.weights.select("gram", "weight").toPandas()
-    spelling = trusted.sparkSession.sparkContext.broadcast(
+    with Workspace(spark, "letters") as steps:
+        letters = _fit(texts, None, steps)
+        known = letters.weights.select("gram", "weight").toPandas()
+    spelling = spark.sparkContext.broadcast(
         (known["gram"].to_numpy(np.int64), known["weight"].to_numpy(np.float64), letters.unknown))
-    return _fit(texts, spelling)
+    return _fit(texts, spelling, work or Workspace(spark, "word-model"))
+
+
+def _fit(texts: DataFrame, spelling: Broadcast | None, work: Workspace) -> Model:
+    with Workspace(texts.sparkSession, "pair-counts") as steps:
+        weights, unknown = _weigh(texts, spelling, steps)
+        return Model(work.store(weights), unknown, spelling)
 
 
-def _fit(texts: DataFrame, spelling: Broadcast | None) -> Model:
-    pairs = settle(texts.mapInArrow(
+def _weigh(texts: DataFrame, spelling: Broadcast | None, steps: Workspace
+           ) -> tuple[DataFrame, float]:
+    counted = steps.store(texts.mapInArrow(
         lambda batches: _count_pairs(batches, spelling and spelling.value),
-        "gram bigint, context bigint, piece bigint, spelled double, times bigint")
-        .groupBy("gram", "context", "piece")
-        .agg(F.sum("times").alias("times"), F.first("spelled").alias("spelled")))
+        "context bigint, piece bigint, spelled double, times bigint")
+        .groupBy("context", "piece")
+        .agg(F.sum("times").alias("times"), F.max("spelled").alias("spelled")))
     # A piece alone counts by how many different pieces come before it.
-    pieces = settle(pairs.groupBy("piece").agg(
-        F.count("times").alias("times"), F.sum("times").alias("seen"),
-        F.first("spelled").alias("spelled")))
-    pairs = pairs.drop("spelled")
+    pieces = steps.store(counted.groupBy("piece").agg(
+        F.count("context").alias("times"), F.sum("times").alias("seen"),
+        F.max("spelled").alias("spelled")))
+    pairs = counted.where("context is not null").drop("spelled")
     off = _discounts(pieces)
     kinds, total, all_off, length = pieces.agg(
         F.count("times"), F.sum("times"), F.sum(off), F.sum("seen")).first()
@@ -173,13 +197,14 @@ def _fit(texts: DataFrame, spelling: Broadcast | None) -> Model:
         (F.col("times") - off) / total + unknown * F.exp("spelled")).alias("p"))
 
     off = _discounts(pairs)
-    contexts = settle(pairs.groupBy("context").agg(F.sum("times").alias("all_times"),
+    contexts = steps.store(pairs.groupBy("context").agg(F.sum("times").alias("all_times"),
                                                    F.sum(off).alias("all_off"))
                       .withColumn("rest", F.col("all_off") / F.col("all_times")))
     frequent = lambda seen: (seen >= FREQUENT_SHARE * length).alias("frequent")
     lower = F.col("rest") * F.col("p")
     of_pairs = pairs.join(contexts, "context").join(pieces, "piece").select(
-        "gram", F.log(((F.col("times") - off) / F.col("all_times") + lower) / lower)
+        _pair_hash("context", "piece").alias("gram"),
+        F.log(((F.col("times") - off) / F.col("all_times") + lower) / lower)
         .alias("weight"), frequent(F.col("times")))
     # A piece's weight covers both its own probability and what it leaves for unseen pairs.
     of_pieces = (pieces.join(contexts, F.col("piece") == F.col("context"), "full").select(
@@ -187,7 +212,7 @@ def _fit(texts: DataFrame, spelling: Broadcast | None) -> Model:
         (F.coalesce(F.log("p") - F.col("spelled") - float(np.log(unknown)), F.lit(0.0))
          + F.coalesce(F.log("rest"), F.lit(0.0))).alias("weight"),
         frequent(F.greatest("seen", "all_times"))))
-    return Model(settle(of_pairs.union(of_pieces)), float(np.log(unknown)), spelling)
+    return of_pairs.union(of_pieces), float(np.log(unknown))
 
 
 # Scoring ---------------------------------------------------------------------------------
@@ -251,17 +276,19 @@ def perplexity(docs: DataFrame, model: Model, id_col: str = "doc_id",
         F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("text_hash"),
         F.col(text_col).alias("text"))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    scored = settle(rows.mapInArrow(
-        lambda batches: _score_batches(batches, *shared.value, spelling.value),
-        f"{kept}, pieces bigint, known double, rare array<struct<gram:bigint,times:int>>"))
-    # Both sides grow with the corpus, so they meet in a shuffle at every size.
-    rare = (scored.select("row", F.explode("rare").alias("g")).select("row", "g.*")
-            .join(model.weights.where("not frequent").hint("merge"), "gram")
-            .groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("more")))
-    log_p = F.col("known") + F.coalesce("more", F.lit(0.0)) + F.col("pieces") * model.unknown
-    mean = log_p / F.when(F.col("pieces") > 0, F.col("pieces"))
-    return settle(scored.drop("rare").join(rare.hint("merge"), "row", "left")
-                  .select("id", "lang", "text_hash", F.exp(-mean).alias("perplexity")))
+    with Workspace(docs.sparkSession, "rare-pairs") as steps:
+        scored = steps.store(rows.mapInArrow(
+            lambda batches: _score_batches(batches, *shared.value, spelling.value),
+            f"{kept}, pieces bigint, known double, rare array<struct<gram:bigint,times:int>>"))
+        # Both sides grow with the corpus, so they meet in a shuffle at every size.
+        rare = (scored.select("row", F.explode("rare").alias("g")).select("row", "g.*")
+                .join(model.weights.where("not frequent").drop("frequent").hint("merge"), "gram")
+                .groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("more")))
+        log_p = (F.col("known") + F.coalesce("more", F.lit(0.0))
+                 + F.col("pieces") * model.unknown)
+        mean = log_p / F.when(F.col("pieces") > 0, F.col("pieces"))
+        return settle(scored.drop("rare").join(rare.hint("merge"), "row", "left")
+                      .select("id", "lang", "text_hash", F.exp(-mean).alias("perplexity")))
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
@@ -278,9 +305,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     held_out = F.pmod(F.xxhash64("trusted"), F.lit(HELD_OUT)) == 0
     is_trusted = F.col(id_col) == F.col("trusted")
     # Spark sends the ids to the texts while they are small, and shuffles both beyond that.
-    model = train(docs.select(id_col, text_col)
-                  .join(trusted.where(~held_out), is_trusted, "left_semi"), text_col)
-    scored = perplexity(docs, model, id_col, text_col, lang_col)
+    with Workspace(docs.sparkSession, "word-model") as work:
+        model = train(docs.select(id_col, text_col).join(
+            trusted.where(~held_out), is_trusted, "left_semi"), text_col, work)
+        scored = perplexity(docs, model, id_col, text_col, lang_col)
     known = scored.join(trusted.where(held_out), F.col("id") == F.col("trusted"), "left_semi")
     limit = (margin * F.percentile_approx("perplexity", quantile, 10000))
     # One row per language; the whole corpus has the row without one.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.session import checkpoint_root
+from tallystar.session import checkpoint_root, scratch_path
 
 # What separates words everywhere in this package, as a regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -23,3 +23,31 @@ def settle(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Workspace:
+    """A new folder in the checkpoint folder for tables that a job needs for a while.
+
+    Stored tables are compressed by column, so they take far less room than checkpoints.
+    Leaving a ``with`` block deletes the folder; what is read from it must be used by then.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = scratch_path(spark, label)
+        self.tables = 0
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once, write it and return it read back."""
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(
+            folder, True)
