@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators import (
-    approx, constraints, dimensions, facts, profile, reconcile, reports, trends,
-    validation,
+    approx, constraints, dimensions, estimates, facts, profile, reconcile, reports, spelling,
+    trends, validation,
 )
 from tallystar.operators.keys import assign_ids, max_id
-from tallystar.plans import deliveries, loads, revisions
+from tallystar.plans import deliveries, loads, revisions, versions
 from tallystar.plans.warehouse import Warehouse, warehouse_over
 from tallystar.session import scratch_path
 from tallystar.sources import exports, landing
@@ -400,6 +400,36 @@ def load_landed_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view.select("Name", "Origin", "Gender", "State", "Date", "Count")
 
 
+def load_prepared_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`load_landed_deliveries`, with every feed cleaned and checked before staging."""
+    wh = loads.create_star(Warehouse(spark, scratch_path(spark, "load_prepared_deliveries")),
+                           read_named(spark, tables_dir, "gender_dim"),
+                           read_named(spark, tables_dir, "state_dim"))
+    untrimmed = {"name_untrimmed": F.col("Name") != F.trim("Name"), "name_empty": F.col("Name") == ""}
+    feeds = ("state", "national", "origins")
+    view = deliveries.load_deliveries(
+        wh, *_landing(spark, tables_dir), read_named(spark, tables_dir, "origin_names"),
+        steps=dict.fromkeys(feeds, deliveries.clean_text), rules=dict.fromkeys(feeds, untrimmed))
+    return view.select("Name", "Origin", "Gender", "State", "Date", "Count")
+
+
+def version_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each delivered feed file with the time it was valid."""
+    store = Warehouse(spark, scratch_path(spark, "version_landed_files"))
+    return versions.keep_versions(store, *_landing(spark, tables_dir))
+
+
+def likely_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of the state feed that are one typing error away from a more common one."""
+    return spelling.likely_misspellings(read_named(spark, tables_dir, "state_name_counts"))
+
+
+def complete_state_births(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Births per state and year with an estimate of the suppressed ones."""
+    return estimates.complete_state_births(*(read_named(spark, tables_dir, name) for name in (
+        "state_name_counts", "national_name_counts", "state_dim")))
+
+
 # Landing zone -------------------------------------------------------------------------
 
 def _landing(spark: SparkSession, tables_dir: str):
