@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.tables import SPACES, read_table, settle
+from tallystar.llm.tables import SPACES, read_table, settle, unused_name
 from tallystar.operators.keys import assign_ids
 
 WEIGHTS = (3, 1, 2)
@@ -73,8 +73,14 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     for level in range(1, LEVELS + 1):
         shift = 64 - BUCKET_BITS * level
         bucket = F.shiftrightunsigned("hash", shift)
-        inside = rows if level == 1 else rows.withColumn(
-            "prefix", F.shiftrightunsigned("hash", shift + BUCKET_BITS))
+        inside = rows
+        if level > 1:
+            # Only documents of the bucket that holds the threshold are grouped again.
+            at = edge.select(F.col("source").alias("edge_source"), F.col("prefix").alias("at"))
+            inside = rows.withColumn(
+                "prefix", F.shiftrightunsigned("hash", shift + BUCKET_BITS)).join(
+                at, F.col("source").eqNullSafe(F.col("edge_source"))
+                & (F.col("prefix") == F.col("at")), "left_semi")
         keys = ["source"] if level == 1 else ["source", "prefix"]
         sums = (inside.groupBy(*keys, bucket.alias("bucket")).agg(F.sum("size").alias("size")))
         same = F.lit(True)
@@ -130,14 +136,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          source_col: str = "source", **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as :func:`mix` says."""
-    chosen = (mix(docs, id_col, text_col, source_col, **options)
-              .where("copies > 0").select("hash", "source", "copies").distinct()
-              .withColumnsRenamed({"hash": "_hash", "source": "_source", "copies": "_copies"}))
-    same = ((_hash(id_col, text_col) == F.col("_hash"))
-            & F.col(source_col).eqNullSafe(F.col("_source")))
+    unused = unused_name(docs)
+    chosen = (mix(docs, id_col, text_col, source_col, **options).where("copies > 0")
+              .select(F.struct("hash", "source", "copies").alias(unused)).distinct())
+    same = ((_hash(id_col, text_col) == F.col(unused)["hash"])
+            & F.col(source_col).eqNullSafe(F.col(unused)["source"]))
     return (docs.join(chosen, same)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+            .withColumn(unused, F.explode(F.sequence(F.lit(1), F.col(unused)["copies"])))
+            .drop(unused))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

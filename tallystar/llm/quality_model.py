@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallystar.llm.tables import Workspace, read_table, settle
+from tallystar.llm.tables import Workspace, read_table, settle, unused_name
 
 PIECE = re.compile(r"[^\W\d_]+|\S|\n")
 # Marks around a sequence of pieces; no piece is blank or empty.
@@ -324,8 +324,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
 def keep_good(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
               text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without the rows that :func:`classify` rejects; all columns are kept."""
-    # Longer than any column of the caller's, so that no name clashes.
-    unused = "_" * (1 + max(map(len, docs.columns)))
+    unused = unused_name(docs)
     rejected = (classify(docs, trusted_ids, id_col, text_col, lang_col).where(~F.col("kept"))
                 .select(F.struct(F.col(id_col).alias("id"), "text_hash").alias(unused)).distinct())
     same = (F.col(id_col).eqNullSafe(F.col(unused)["id"])

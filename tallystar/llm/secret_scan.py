@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.tables import read_table, settle
+from tallystar.llm.tables import read_table, settle, unused_name
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,8 @@ KINDS = (
 MAX_OWNERS = 2
 MIN_DISTINCT_CHARACTERS = 10
 MASK = "[SECRET]"
+# Rows that hold one value meet its counts in this many groups, as some values are copied widely.
+SPREAD = 32
 
 
 def _digest(text: Column) -> Column:
@@ -105,7 +107,9 @@ def spans(found: DataFrame) -> DataFrame:
     certain = F.col("kind").isin(*(i for i, k in enumerate(KINDS) if k.certain))
     live = ((F.col("owners") <= MAX_OWNERS) & (F.col("variety") >= MIN_DISTINCT_CHARACTERS))
     covered = F.coalesce(F.max("end").over(before) >= F.col("end"), F.lit(False))
-    return (placed.join(shared, "value")
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (placed.withColumn("part", F.pmod("row", F.lit(SPREAD)).cast("int"))
+            .join(shared, ["value", "part"]).drop("part")
             .withColumns({"certain": certain, "live": live})
             .where(certain | live)
             .withColumn("covered", covered)
@@ -137,19 +141,20 @@ def redact(docs: DataFrame, text_col: str = "text", owner_col: str = "source",
     the text's digest and repeated rows need no key of their own.
     """
     found = spans(candidates(docs, repo_col, text_col, owner_col, repo_col))
+    unused = unused_name(docs)
     cuts = (found.where(~F.col("covered")).groupBy("text_digest")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
-            .withColumnRenamed("text_digest", "_digest"))
-    text, cut = F.col(text_col), F.col("_cuts")
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+            .select(F.struct("text_digest", "cuts").alias(unused)))
+    text, cut = F.col(text_col), F.col(unused)["cuts"]
     end_before = lambda i: F.coalesce(F.get(cut, i - 1)["end"], F.lit(0))
     kept = F.transform(cut, lambda c, i: F.substring(
         text, (end_before(i) + 1).cast("int"),
         F.greatest(c["start"] - end_before(i), F.lit(0)).cast("int")))
     last = F.substring(text, (F.element_at(cut, -1)["end"] + 1).cast("int"), F.length(text))
     masked = F.concat(F.array_join(kept, MASK), F.lit(MASK), last)
-    return (docs.withColumn("_digest", _digest(text)).join(cuts, "_digest", "left")
+    return (docs.join(cuts, _digest(text) == F.col(unused)["text_digest"], "left")
             .withColumn(text_col, F.when(cut.isNull(), text).otherwise(masked))
-            .select(*docs.columns))
+            .drop(unused))
 
 
 def _listed(chosen: Column) -> Column:

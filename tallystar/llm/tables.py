@@ -25,6 +25,11 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def unused_name(df: DataFrame) -> str:
+    """A name longer than any column of ``df``, so that it clashes with none."""
+    return "_" * (1 + max(map(len, df.columns)))
+
+
 class Workspace:
     """A new folder in the checkpoint folder for tables that a job needs for a while.
 
