@@ -86,12 +86,18 @@ def test_search_equals_sorting_all_scores(spark):
     assert nearest.nearest(index.limit(0), index).count() == 0
 
 
-def test_components_too_large_for_exact_scores_are_refused(spark):
-    frame = lambda x: spark.createDataFrame([(1, [x, -x])], "vec_id bigint, embedding array<double>")
-    assert nearest.quantised(frame(65536.0), "vec_id", "embedding").first().v == [1 << 24, -(1 << 24)]
-    for large in (65537.0, 1e300, -1e300):
-        with pytest.raises(Exception, match="too large for exact scores"):
-            nearest.quantised(frame(large), "vec_id", "embedding").collect()
+def test_large_components_count_unless_a_best_score_is_too_large(spark):
+    frame = lambda rows: nearest.quantised(spark.createDataFrame(
+        rows, "vec_id bigint, embedding array<double>"), "vec_id", "embedding")
+    large = 2.0**40
+    index = frame([(1, [large, -1.0]), (2, [-large, 3.5]), (3, [0.001, 100000.0]), (4, [1.0, 2.0])])
+    found = nearest.nearest(index, index.where("id = 4"), 3).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [
+        (1, 2**56 - 512 * 256), (3, 512 * 25600000), (2, 512 * 896 - 2**56)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        nearest.nearest(index, index.where("id = 1"), 3).collect()
+    with pytest.raises(Exception, match="too large for 64 bits"):
+        frame([(1, [1e300])]).collect()
 
 
 def test_chats_keep_only_the_longest_snapshot(spark):
