@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Counts under 5 are suppressed, so no state can lack more than this.
@@ -25,26 +25,51 @@ def complete_state_births(state_feed: DataFrame, national_feed: DataFrame,
     national = national_feed.dropna(subset=key)
     births = F.coalesce(F.sum("Count"), F.lit(0))
     reported = kept.groupBy("Year", "StateId").agg(births.alias("reported"))
-    # One row per year, holding one entry per state.
-    sizes = reported.where("reported > 0").groupBy("Year").agg(
-        F.collect_list(F.struct("StateId", "reported")).alias("sizes"))
-    listed = kept.groupBy(*key).agg(births.alias("births"), F.collect_set("StateId").alias("present"))
-    missing = (national.groupBy(*key).agg(births.alias("national")).join(listed, key, "left")
-               .withColumn("remainder", F.col("national") - F.coalesce("births", F.lit(0)))
-               .where("remainder > 0").join(sizes, "Year", "left"))
+    # One row per year, with the births of each state that can take a share, largest first.
+    sizes = F.broadcast(reported.where("reported > 0").groupBy("Year").agg(
+        F.sum("reported").alias("total"),
+        F.sort_array(F.collect_list(F.struct("reported", "StateId")), False).alias("sizes")))
+    own = F.broadcast(reported.where("reported > 0"))
 
-    takers = F.filter(F.coalesce("sizes", F.array()), lambda s: ~F.coalesce(
-        F.array_contains("present", s["StateId"]), F.lit(False)))
-    weight = F.aggregate("takers", F.lit(0).cast("bigint"), lambda sum_, s: sum_ + s["reported"])
-    share = lambda s: F.struct(s["StateId"].alias("StateId"), F.least(
-        F.lit(float(MOST_SUPPRESSED)), F.col("remainder") * s["reported"] / F.col("weight"))
-        .alias("share"))
-    given = F.aggregate("shares", F.lit(0.0), lambda sum_, s: sum_ + s["share"])
-    rest = F.struct(F.lit(ANONYMIZED_ID).cast("smallint").alias("StateId"),
-                    (F.col("remainder") - given).alias("share"))
-    estimated = (missing.withColumn("takers", takers).withColumn("weight", weight)
-                 .withColumn("shares", F.transform("takers", share))
-                 .select("Year", F.explode(F.concat("shares", F.array(rest))).alias("s"))
+    # A name's national row and its states' rows meet in one task, once repeats are summed.
+    nobody = F.lit(None).cast("smallint")
+    rows = (national.select(*key, nobody.alias("StateId"), F.col("Count").alias("national"),
+                            F.lit(None).cast("bigint").alias("births"), F.lit(True).alias("listed"))
+            .union(kept.select(*key, "StateId", F.lit(None).cast("bigint"), "Count", F.lit(False)))
+            .groupBy(*key, "StateId", "listed")
+            .agg(F.sum("national").alias("national"), F.sum("births").alias("births"))
+            .join(own, ["Year", "StateId"], "left"))
+    name = Window.partitionBy(*key)
+    known = lambda column: F.coalesce(F.sum(column).over(name), F.lit(0))
+    missing = (rows.withColumns({"remainder": known("national") - known("births"),
+                                 "taken": known("reported")})
+               .where("remainder > 0").join(sizes, "Year", "left")
+               .withColumn("weight", F.coalesce(F.col("total") - F.col("taken"), F.lit(0)))
+               .withColumn("ratio", F.when(F.col("weight") > 0, F.col("remainder") / F.col("weight"))))
+
+    # Every state's share of every remainder, less the shares of states that report the name.
+    # The largest states reach the limit first, so their number tells which ones do.
+    most = F.lit(float(MOST_SUPPRESSED))
+    full = F.when(F.col("listed") & (F.col("ratio") * F.col("sizes")[0]["reported"] >= most), F.size(
+        F.filter("sizes", lambda s: F.col("ratio") * s["reported"] >= most))).otherwise(0)
+    own_part = F.col("ratio") * F.col("reported")
+    sums = missing.groupBy("Year", "StateId", "listed", full.alias("full")).agg(
+        F.sum("remainder").alias("remainder"), F.sum("ratio").alias("ratio"),
+        F.count("ratio").alias("n"),
+        F.sum(F.when(own_part >= most, most).otherwise(own_part)).alias("kept_back"))
+    entry = lambda state, share: F.struct(state.cast("smallint").alias("StateId"),
+                                          share.cast("double").alias("share"))
+    rest = lambda share: F.array(entry(F.lit(ANONYMIZED_ID), share))
+    shares = F.transform("sizes", lambda s, place: entry(s["StateId"], F.when(
+        place < F.col("full"), most * F.col("n")).otherwise(F.col("ratio") * s["reported"])))
+    given = F.when(F.col("n") > 0, shares).otherwise(F.array())
+    every_share = F.concat(given, F.transform(given, lambda s: entry(
+        F.lit(ANONYMIZED_ID), -s["share"])), rest(F.col("remainder")))
+    own_share = F.concat(F.array(entry(F.col("StateId"), -F.col("kept_back"))),
+                         rest(F.col("kept_back")))
+    estimated = (sums.join(sizes, "Year", "left")
+                 .select("Year", F.explode(F.when(F.col("listed"), every_share)
+                                           .otherwise(own_share)).alias("s"))
                  .groupBy("Year", "s.StateId").agg(F.sum("s.share").alias("estimated")))
 
     # The calendar and the seeded dimension bound this to some thousand rows.

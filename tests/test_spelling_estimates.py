@@ -46,3 +46,14 @@ def test_remainders_are_shared(spark):
     assert rows == {(2000, "anonymized"): (0, 2.0), (2000, "AK"): (10, 3.0), (2000, "AL"): (30, 6.0),
                     (2000, "AR"): (0, 0.0), (1900, "anonymized"): (0, 5.0), (1900, "AK"): (0, 0.0),
                     (1900, "AL"): (0, 0.0), (1900, "AR"): (0, 0.0)}
+
+
+def test_names_are_summed_before_their_shares_are_spread_over_states(spark):
+    states = spark.createDataFrame([(0, "anonymized", ""), (1, "AK", ""), (2, "AL", "")],
+                                   "Id smallint, State string, StateLong string")
+    state = spark.createDataFrame([("Ada", 2000, "F", "AK", 10), ("Bo", 2000, "M", "AL", 30)], STATE)
+    national = state.drop("State")
+    plan = complete_state_births(state, national, states)._jdf.queryExecution().optimizedPlan()
+    below = plan.toString().split("Generate explode", 1)[1]
+    grouping = below.split("Aggregate [", 1)[1].split("]", 1)[0]
+    assert "Year#" in grouping and "Name#" not in grouping
