@@ -229,11 +229,13 @@ def land_feed(spark: SparkSession, deliveries: str, file: str, schema: T.StructT
     Each is unpacked below ``out_dir`` and held against its folder's manifest. If any is
     missing, damaged or not current, a ``LandingError`` is raised before a row is read.
     """
-    landed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-              .load(deliveries))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    landed = files.load(deliveries)
+    # A condition on the path comes too late: by then a file's content has been read.
+    manifests = files.option("pathGlobFilter", MANIFEST_NAME).load(deliveries)
     unpacked = unpack_by_path(landed, (file,), out_dir)
     check_strict(judge(landed.select(folder_of("path").alias("folder")), unpacked,
-                       manifest_lines(landed), (file,)))
+                       manifest_lines(manifests), (file,)))
     return parse_by_range(unpacked.select("path", "length"), schema)
 
 

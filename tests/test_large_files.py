@@ -63,3 +63,15 @@ def test_stale_and_damaged_files_are_refused(spark):
     for folder in (_deliver(digest="0" * 32), _deliver(cut=60)):
         with pytest.raises(LandingError):
             _land(spark, folder)
+
+
+def test_only_manifests_are_read_whole(spark):
+    folder = _deliver()
+    # Content above this limit cannot be read as one value.
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, os.path.getsize(f"{folder}/hashes.txt"))
+    try:
+        assert os.path.getsize(f"{folder}/N.csv.zip") > os.path.getsize(f"{folder}/hashes.txt")
+        assert sorted(map(tuple, _land(spark, folder).collect())) == ROWS
+    finally:
+        spark.conf.unset(limit)
