@@ -186,9 +186,12 @@ def name_births(star: Star, by_state: bool = False) -> DataFrame:
     share a label. Groups whose counts are all null give 0.
     """
     keys = ["NameId", "GenderId"] + (["StateId"] if by_state else [])
-    per_id = (star.name_facts
-              .where(F.col("Date").isNotNull())
-              .groupBy(*keys, date_year("Date").alias("Year"))
+    facts = star.name_facts.where(F.col("Date").isNotNull())
+    if by_state:
+        # Hardly any of these keys repeat. Summed where they are read, a task would hold all
+        # rows of its compressed input, so they are spread first.
+        facts = facts.select(*keys, "Date", "Count").repartition(*keys)
+    per_id = (facts.groupBy(*keys, date_year("Date").alias("Year"))
               .agg(F.sum("Count").alias("births")))
     named = (per_id
              .join(_names(star).where(F.col("Name").isNotNull()), "NameId")

@@ -45,3 +45,11 @@ def test_slicer_forms_agree(spark):
     a = reports.slice_star(reports.star_view(star), **args)
     b = reports.slice_star_of(star, **args)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_facts_are_spread_before_they_are_summed_by_state(spark):
+    from tallystar.sources.tables import read_star
+    top = reports.top_names_by_state_year(read_star(spark, data_dir("sf0.001")))
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.rsplit("Aggregate [NameId#", 1)[1]
+    assert "RepartitionByExpression [NameId#" in below
