@@ -134,8 +134,8 @@ def register_names(warehouse: Warehouse, rows: DataFrame, longest: int | None =
     if longest is None:
         del rules["name_length"]
     else:
-        warehouse.replace("rejects_names", named.where(F.char_length("Name") > longest)
-                          .select("Name").distinct())
+        prepare(warehouse).replace("rejects_names", named.where(F.char_length("Name") > longest)
+                                   .select("Name").distinct())
     new = dimensions.new_members(named, warehouse.read("name_dim"), longest=longest)
     return dimensions.write_new_members(
         new, highest, lambda keyed: warehouse.append("name_dim", keyed, tag, rules))
