@@ -8,6 +8,7 @@ import numpy as np
 
 from tallystar.llm import passages, simhash
 from tallystar.llm.components import components
+from tallystar.llm.tables import Workspace
 
 
 def _groups(nodes, near):
@@ -126,3 +127,40 @@ def test_a_passage_meets_a_document_that_holds_it_whole(spark):
     found = passages.repeated_passages(docs).collect()
     assert [(r.doc_id, r.start_word, r.end_word, r.other_id, r.other_start, r.other_end)
             for r in found] == [(4, 30, 110, 3, 10, 90)]
+
+
+def test_a_passage_whose_edits_lie_close_together_is_found(spark):
+    rng = random.Random(10)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(50)
+    # Only the first ten words have seeds in common; 40 of 50 words agree.
+    edited = [f"new{i}" if i >= 10 and i % 4 == 2 else w for i, w in enumerate(passage)]
+    rows = [(1, words(60) + passage + words(60)), (2, words(45) + edited + words(70))]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id bigint, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.start_word, r.end_word, r.other_id, r.other_start, r.similarity)
+            for r in found] == [(2, 45, 95, 1, 60, 0.8)]
+
+
+def test_only_seeds_that_texts_share_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(passages, "SHARD_BYTES", 5000)
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(60)
+    rows = [(i, words(200) + (passage if i % 10 == 0 else []) + words(i)) for i in range(40)]
+    texts = spark.createDataFrame([(i, " ".join(w).encode()) for i, w in rows],
+                                  "id bigint, text binary")
+    with Workspace(spark, "shared-seeds") as steps:
+        found = {(r.id, r.at, r.size) for r in passages.document_seeds(texts, steps).collect()}
+    assert found == {(i, 200 + at, size) for i in (0, 10, 20, 30) for size in (4, 50)
+                     for at in range(60 - size + 1)}
+
+
+def test_further_copies_of_a_text_are_linked_to_the_first(spark):
+    rng = random.Random(12)
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(70))
+    docs = spark.createDataFrame([(i, text) for i in (4, 2, 9)] + [(1, "short"), (3, "short")],
+                                 "doc_id bigint, text string")
+    assert sorted(map(tuple, passages.repeated_passages(docs).collect())) == [
+        (4, 0, 70, 2, 0, 70, 1.0), (9, 0, 70, 2, 0, 70, 1.0)]
