@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,8 @@ from tallystar.plans.warehouse import Warehouse
 from tallystar.sources.tables import NAME_DIM, NAME_FACTS
 
 REVISION_SCHEMAS = {
-    "newest_counts": T.StructType([f for f in NAME_FACTS.fields if f.name != "Id"]),
+    "merged_facts": T.StructType(NAME_FACTS.fields + [
+        T.StructField("OldCount", T.LongType()), T.StructField("IsNew", T.BooleanType())]),
     "corrected_facts": T.StructType(NAME_FACTS.fields + [T.StructField("OldCount", T.LongType())]),
     "name_dim_history": T.StructType(NAME_DIM.fields + [
         T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType())]),
@@ -35,22 +36,35 @@ def merge_feed_revisions(warehouse: Warehouse, state_rows: DataFrame) -> DataFra
     """
     warehouse.schemas.update(REVISION_SCHEMAS)
     star, grain = loads.star_of(warehouse), facts.FACT_GRAIN
-    newest = warehouse.replace("newest_counts", (
-        facts.resolve_state_rows(state_rows, star).where(F.col("Count").isNotNull())
-        .groupBy(*grain).agg(F.max_by("Count", "SourceId").alias("Count"))))
-    loaded = star.name_facts
-    kept = (loaded.join(newest.select(*grain), grain, "left_semi").groupBy(*grain)
-            .agg(F.min("Id").alias("Id"), F.min_by("Count", "Id").alias("OldCount"))
-            .join(newest, grain))
+    columns = [f.name for f in NAME_FACTS.fields]
+    loaded = star.name_facts.select(*columns, F.lit(False).alias("IsNew"))
+    newest = (facts.resolve_state_rows(state_rows, star).where(F.col("Count").isNotNull())
+              .groupBy(*grain).agg(F.max_by("Count", "SourceId").alias("Newest"))
+              .withColumn("IsNew", F.lit(True)))
+    # Facts and newest counts meet once by key; each key has at most one newest count.
+    has_key = F.lit(True)
+    for column in grain:
+        has_key &= F.col(column).isNotNull()
+    of_key = Window.partitionBy(*grain)
+    in_order = of_key.orderBy("IsNew", F.col("Id").asc_nulls_last())
+    met = (loaded.where(has_key).unionByName(newest, allowMissingColumns=True)
+           .withColumn("place", F.row_number().over(in_order))
+           .withColumns({"in_feed": F.bool_or("IsNew").over(of_key),
+                         "Newest": F.max("Newest").over(of_key)})
+           .where("place = 1 or not in_feed"))
+    count = F.when(F.col("in_feed"), F.col("Newest")).otherwise(F.col("Count"))
+    merged = warehouse.replace("merged_facts", (
+        met.withColumn("OldCount", F.col("Count")).withColumn("Count", count)
+        .select(*columns, "OldCount", "IsNew")
+        .unionByName(loaded.where(~has_key).withColumn("OldCount", F.col("Count")))))
+    kept = merged.where(~F.col("IsNew"))
     warehouse.replace("corrected_facts", kept.where(~F.col("Count").eqNullSafe(F.col("OldCount"))))
-    others = loaded.join(newest.select(*grain), grain, "left_anti")
-    added = (newest.join(loaded.select(*grain), grain, "left_anti")
+    added = (merged.where("IsNew").select(*grain, "Count")
              .withColumn("SourceId", F.lit(0).cast("bigint")))
 
     def write(keyed: DataFrame) -> DataFrame:
-        columns = [f.name for f in NAME_FACTS.fields]
-        merged = others.select(columns).union(kept.select(columns)).union(keyed.select(columns))
-        return warehouse.replace("name_facts", merged.repartitionByRange("Date", "NameId", "Id"))
+        rows = kept.select(columns).union(keyed.select(columns))
+        return warehouse.replace("name_facts", rows.repartitionByRange("Date", "NameId", "Id"))
 
     return write_with_ids(added, warehouse.highest_id("name_facts"), facts.FACT_ID_ORDER, write)
 

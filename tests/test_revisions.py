@@ -39,6 +39,20 @@ def test_newest_counts_replace_repeated_and_outdated_facts(spark):
         assert [(r.Id, r.OldCount, r.Count) for r in wh.read("corrected_facts").collect()] == corrected
 
 
+def test_facts_and_newest_counts_are_matched_once_and_stored(spark):
+    wh = _star(spark)
+    others = [(20, 6, NEXT, 1, 1, 3), (21, 6, NEXT, 1, 1, 3), (22, None, YEAR, 1, 1, 2)]
+    wh.replace("name_facts", spark.createDataFrame(
+        [(10, 5, YEAR, 1, 1, 8), (9, 5, YEAR, 1, 1, 9), *others], NAME_FACTS))
+    feed = _feed(spark, (1, "Ann", 2000, "F", "AK", 20), (2, "Bea", 2000, "F", "AK", 6))
+    merged = revisions.merge_feed_revisions(wh, feed).collect()
+    assert {tuple(r) for r in merged} == {(9, 5, YEAR, 1, 1, 20), (23, 6, YEAR, 1, 1, 6), *others}
+    stored = [(r.Id, r.Count, r.OldCount, r.IsNew) for r in wh.read("merged_facts").collect()]
+    assert len(stored) == 5 and set(stored) == {
+        (9, 20, 9, False), (None, 6, None, True), (20, 3, 3, False), (21, 3, 3, False),
+        (22, 2, 2, False)}
+
+
 def test_changed_origins_add_versions_once(spark):
     wh = _star(spark)
     feed = _feed(spark, (1, "Cleo", 2000, "F", "AK", 5), (2, "Ann", 2000, "F", "AK", 5))
