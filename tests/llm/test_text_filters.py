@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -126,6 +128,35 @@ def test_perplexity_equals_a_plain_model(spark, monkeypatch, share):
     assert [found[len(texts) + i] for i in range(3)] == [None] * 3
 
 
+def test_texts_in_several_blocks_and_shards_get_the_same_perplexity(spark, monkeypatch):
+    frame = lambda rows: spark.createDataFrame(
+        [(i, t, "en") for i, t in enumerate(rows)], "doc_id bigint, text string, lang string")
+    texts = [" ".join(f"w{i * k % 31}" for k in range(i)) for i in range(60)] + [PROSE, None]
+    judge = lambda: [r.perplexity for r in quality_model.perplexity(
+        frame(texts), quality_model.train(frame(texts[:40]))).orderBy("id").collect()]
+    whole = judge()
+    monkeypatch.setattr(quality_model, "FREQUENT_SHARE", 2.0)
+    for name, size in (("SLICE_SIZE", 100), ("BLOCK_SIZE", 700), ("SHARD_BYTES", 400),
+                       ("COUNTED_TOGETHER", 200)):
+        monkeypatch.setattr(quality_model, name, size)
+    assert judge() == pytest.approx(whole)
+
+
+def test_a_block_asks_once_for_each_pair():
+    texts = [PROSE * i for i in range(1, 50)]
+    block = next(quality_model._pack_blocks(iter([pa.record_batch({"text": texts})])))
+    known = quality_model.Known(
+        np.full(1 << quality_model.MARK_BITS - 3, 255, np.uint8),
+        [(np.zeros(0, np.uint64), np.zeros((0, n), np.int64)) for n in (1, 7)],
+        quality_model.character_kinds())
+    pairs, words = quality_model._ask(iter([block.append_column("block", pa.array([1]))]), known, 1)
+    pieces = quality_model.PIECE.findall(PROSE * 2)
+    count = lambda rows: len(quality_model.unpack_keys(rows["keys"][0].as_py()))
+    # The edge of a text is a piece, too; it stands before the first word and after the stop.
+    assert count(pairs) == len(set(zip(pieces, pieces[1:]))) + 2
+    assert count(words) == len(set(pieces)) + 1
+
+
 def test_no_trusted_text_keeps_all(spark):
     docs = spark.createDataFrame([(1, "abc", "en")], "doc_id bigint, text string, lang string")
     none = spark.createDataFrame([], "doc_id bigint")
