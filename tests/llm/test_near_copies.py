@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from tallystar.llm import passages, simhash
 from tallystar.llm.components import components
@@ -100,6 +101,14 @@ def test_a_chain_goes_on_from_the_nearer_run_if_the_better_one_is_out_of_reach()
     assert [[run[0] for run in chain] for chain in found] == [[0], [300, 331]]
 
 
+def test_matches_too_close_together_are_not_chained(monkeypatch):
+    chained, chains = [], passages.chains
+    monkeypatch.setattr(passages, "chains", lambda at, other: chained.append(1) or chains(at, other))
+    rows = [(2, 1, 5, 9)] + [(3, 1, at, at + 4) for at in range(7)] + [(4, 1, 0, 0), (4, 1, 5, 5)]
+    found = passages._chain_pairs(pd.DataFrame(rows, columns=["id", "other", "at", "other_at"]))
+    assert found["id"].tolist() == [3] and len(chained) == 1
+
+
 def test_evenly_edited_passages_are_found(spark):
     rng = random.Random(8)
     words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
