@@ -20,6 +20,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ FREQUENT_SHARE = 2.0 ** -20
 # N-grams of the model are marked by this many leading bits of their hashes, so that a block
 # does not ask for those it lacks. Those that share a mark only cost time.
 MARK_BITS = 26
+# Chosen documents are marked by this many bits of their ids' hashes, in bitmaps of Spark's size.
+ID_BITS = 26
+BITMAP_SIZE = 1 << 15
 # Texts are split up to about this many characters at a time and judged up to this many.
 SLICE_SIZE = 1 << 20
 BLOCK_SIZE = 1 << 24
@@ -593,6 +597,39 @@ def _judge_part(rows: DataFrame, model: Model, known: Broadcast, judged: Workspa
                 f"{kept}, perplexity double"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, work: Workspace, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """Texts of all rows of ``docs`` whose id is in the first column of ``ids``.
+
+    Texts stay where they are: only ids are joined, and a bit for each one found tells which
+    texts to read. Other ids with such a bit are few and are left out by their values.
+    """
+    chosen = ids.select(F.col(ids.columns[0]).alias("chosen")).distinct()
+    mark = lambda col: F.pmod(F.xxhash64(col), F.lit(1 << ID_BITS))
+    own = work.store(
+        docs.select(F.col(id_col).alias("own")).where("own IS NOT NULL").distinct()
+        .join(chosen, F.col("own") == F.col("chosen"), "left")
+        .select("own", mark("own").alias("mark"), F.col("chosen").isNotNull().alias("found")))
+    # Spark counts the places in bitmaps from 1.
+    place = F.col("mark") + 1
+    bitmaps = (own.where("found").groupBy(F.bitmap_bucket_number(place).alias("number"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    marks = np.zeros(((1 << ID_BITS) // BITMAP_SIZE, BITMAP_SIZE // 8), np.uint8)
+    for row in bitmaps:
+        marks[row.number - 1] = np.frombuffer(row.bits, np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    def is_marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((known.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    marked = F.pandas_udf(is_marked, "boolean")
+    others = work.store(own.where(~F.col("found")).where(marked("mark")).select("own"))
+    return (docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
+            .where(marked(mark(id_col)))
+            .join(others, F.col(id_col) == F.col("own"), "left_anti").select(text_col))
+
+
 def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
              text_col: str = "text", lang_col: str = "lang", quantile: float = QUANTILE,
              margin: float = MARGIN) -> DataFrame:
@@ -605,14 +642,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted")).distinct()
     held_out = F.pmod(F.xxhash64("trusted"), F.lit(HELD_OUT)) == 0
-    is_trusted = F.col(id_col) == F.col("trusted")
-    # Spark sends the ids to the texts while they are small, and shuffles both beyond that, so
-    # the texts are stored before they are read several times.
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     with Workspace(docs.sparkSession, "word-model") as work:
         with Workspace(docs.sparkSession, "trusted") as steps:
-            texts = steps.store(docs.select(id_col, text_col).join(
-                trusted.where(~held_out), is_trusted, "left_semi").select(text_col))
+            texts = steps.store(texts_of(docs, trusted.where(~held_out), steps, id_col, text_col))
             model = train(texts, text_col, work, size)
         scored = perplexity(docs, model, id_col, text_col, lang_col)
     known = scored.join(trusted.where(held_out), F.col("id") == F.col("trusted"), "left_semi")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.llm import quality_model, quality_rules, secret_scan
+from tallystar.llm.tables import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "the cat and the dog sat by the door of the old house in the rain. "
@@ -223,3 +224,17 @@ def test_known_words_out_of_order_are_perplexing(spark):
     good, *bad = [r.perplexity for r in
                   quality_model.perplexity(frame(rows), model).orderBy("id").collect()]
     assert min(bad) > 3 * good
+
+
+def test_texts_of_chosen_documents_are_found_without_moving_texts(spark, monkeypatch):
+    # With 15 bits for 3000 ids, some ids that are not chosen share a bit with chosen ones.
+    monkeypatch.setattr(quality_model, "ID_BITS", 15)
+    rows = [(i, f"text {i}") for i in range(3000)] + [(6, "again"), (9, None), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    ids = spark.createDataFrame([(i,) for i in range(0, 6000, 3)] + [(6,), (None,)], "id bigint")
+    with Workspace(spark, "chosen-texts") as work:
+        found = quality_model.texts_of(docs, ids, work)
+        assert sorted(r.text or "" for r in found.collect()) == sorted(
+            text or "" for i, text in rows if i is not None and i % 3 == 0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
