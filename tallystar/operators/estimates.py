@@ -75,10 +75,12 @@ def complete_state_births(state_feed: DataFrame, national_feed: DataFrame,
     # The calendar and the seeded dimension bound this to some thousand rows.
     years = kept.select("Year").union(national.select("Year")).distinct()
     every = years.crossJoin(states.select(F.col("Id").alias("StateId"), "State", "StateLong"))
+    # Sums of shares are slightly off, which must not turn a half downwards.
+    exact = F.round(F.coalesce("estimated", F.lit(0.0)), 9)
     return (every.join(reported, ["Year", "StateId"], "left")
             .join(estimated, ["Year", "StateId"], "left")
             .select("Year", "State", "StateLong", F.coalesce("reported", F.lit(0)).alias("reported"),
-                    F.round(F.coalesce("estimated", F.lit(0.0)), 6).alias("estimated")))
+                    F.round(exact, 6).alias("estimated")))
 
 
 COMPLETE_STATE_BIRTHS_SQL = """
